@@ -9,7 +9,7 @@ from fleetlake.functions.text import full_match
 def parse_ymd(text: Column) -> Column:
     """A ``yyyy-M-d`` calendar date, else null (impossible dates included)."""
     return F.when(
-        full_match(text, r"\d{4}-\d{1,2}-\d{1,2}"), F.try_to_date(text, F.lit("yyyy-M-d"))
+        full_match(text, r"\d{4}-\d{1,2}-\d{1,2}"), F.try_to_date(text, "yyyy-M-d")
     )
 
 

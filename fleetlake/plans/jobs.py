@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import joins, reports
+from fleetlake.operators import availability, billing, joins, quality, reports, search
 from fleetlake.sources.tables import Tables
 
 # Clock reading shared by the reporting jobs unless a caller passes its own.
@@ -167,3 +167,116 @@ def account_eligibility(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_tokens(spark: SparkSession, root: str) -> DataFrame:
     return joins.payment_tokens(Tables(spark, root).bookings)
+
+
+# --- searches and lists -------------------------------------------------------
+
+CATALOG_FILTERS = dict(car_type="suv", min_rate=300000, max_rate=1000000, transmission=None, min_seats=5, search="ra")
+BOOKING_FILTERS = dict(status=None, payment_status="paid", start=dt.date(2024, 3, 1), end=dt.date(2024, 3, 31),
+                       search="ka")
+
+
+def catalog_search(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
+    return search.catalog_search(Tables(spark, root).cars, **(filters or CATALOG_FILTERS))
+
+
+def catalog_page(spark: SparkSession, root: str, page: int = 2, filters: dict | None = None) -> DataFrame:
+    return search.catalog_page(Tables(spark, root).cars, page, **(filters or CATALOG_FILTERS))
+
+
+def catalog_sorted(spark: SparkSession, root: str, sort: str = "popular") -> DataFrame:
+    t = Tables(spark, root)
+    return search.catalog_sorted(t.cars, t.bookings, sort)
+
+
+def fleet_search(spark: SparkSession, root: str, status: str | None = "maintenance", text: str | None = "b 1") -> DataFrame:
+    return search.fleet_search(Tables(spark, root).cars, status, text)
+
+
+def user_search(spark: SparkSession, root: str, role: str | None = "customer", status: str | None = "active",
+                text: str | None = "sa") -> DataFrame:
+    return search.user_search(Tables(spark, root).users, role, status, text)
+
+
+def booking_search(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return search.booking_search(t.bookings, t.users, t.cars, **(filters or BOOKING_FILTERS))
+
+
+def booking_search_page(spark: SparkSession, root: str, page: int = 3, filters: dict | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return search.booking_search_page(t.bookings, t.users, t.cars, page, **(filters or BOOKING_FILTERS))
+
+
+def customer_bookings(spark: SparkSession, root: str, user_id: int | None = None,
+                      payment_status: str | None = "pending") -> DataFrame:
+    t = Tables(spark, root)
+    return search.customer_bookings(t.bookings, t.cars, user_id, payment_status)
+
+
+def similar_cars(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    return search.similar_cars(Tables(spark, root).cars, k)
+
+
+def car_availability(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return availability.car_availability(t.booking_requests, t.bookings)
+
+
+# --- billing --------------------------------------------------------------------
+
+def price_quotes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.price_quotes(t.booking_requests, t.cars)
+
+
+def invoice_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return billing.invoice_amounts(Tables(spark, root).bookings)
+
+
+def booking_statements(spark: SparkSession, root: str) -> DataFrame:
+    return billing.booking_statements(Tables(spark, root).bookings)
+
+
+def checkout_payloads(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.checkout_payloads(t.bookings, t.users, t.cars)
+
+
+def invoice_run(spark: SparkSession, root: str, as_of: dt.date = NIGHTLY_AS_OF.date()) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.invoice_run(t.bookings, t.users, t.cars, as_of)
+
+
+# --- data quality -------------------------------------------------------------------
+
+def cleanse_signups(spark: SparkSession, root: str) -> DataFrame:
+    return quality.cleanse_signups(Tables(spark, root).signups)
+
+
+def validate_users(spark: SparkSession, root: str, as_of: dt.date = NIGHTLY_AS_OF.date()) -> DataFrame:
+    return quality.validate_users(Tables(spark, root).signups, as_of)
+
+
+def validate_cars(spark: SparkSession, root: str, as_of: dt.date = NIGHTLY_AS_OF.date()) -> DataFrame:
+    return quality.validate_cars(Tables(spark, root).cars, as_of)
+
+
+def validate_booking_requests(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.validate_booking_requests(t.booking_requests, t.cars)
+
+
+def duplicate_identities(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.duplicate_identities(t.signups, t.users)
+
+
+def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.constraint_audit({n: t[n] for n in ("users", "cars", "bookings", "payments", "reviews", "gateway_logs")})
+
+
+def foreign_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.foreign_key_audit({n: t[n] for n in ("users", "cars", "bookings", "payments", "messages", "reviews")})

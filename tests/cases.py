@@ -36,3 +36,29 @@ ORACLE_CASES = {
     "account_eligibility": (jobs.account_eligibility, joins.ACCOUNT_ELIGIBILITY_SQL),
     "payment_tokens": (jobs.payment_tokens, joins.PAYMENT_TOKENS_SQL),
 }
+
+from fleetlake.operators import availability, billing, quality, search
+
+ORACLE_CASES.update({
+    "catalog_search": (jobs.catalog_search, search.CATALOG_SEARCH_SQL),
+    "catalog_page": (jobs.catalog_page, search.CATALOG_PAGE_SQL),
+    "catalog_sorted": (jobs.catalog_sorted, search.CATALOG_SORTED_POPULAR_SQL),
+    "fleet_search": (jobs.fleet_search, search.FLEET_SEARCH_SQL),
+    "user_search": (jobs.user_search, search.USER_SEARCH_SQL),
+    "booking_search": (jobs.booking_search, search.BOOKING_SEARCH_SQL),
+    "booking_search_page": (jobs.booking_search_page, search.BOOKING_SEARCH_PAGE_SQL),
+    "customer_bookings": (jobs.customer_bookings, search.CUSTOMER_BOOKINGS_SQL),
+    "similar_cars": (jobs.similar_cars, search.SIMILAR_CARS_SQL),
+    "car_availability": (jobs.car_availability, availability.CAR_AVAILABILITY_SQL),
+    "price_quotes": (jobs.price_quotes, billing.PRICE_QUOTES_SQL),
+    "booking_statements": (jobs.booking_statements, billing.BOOKING_STATEMENTS_SQL),
+    "checkout_payloads": (jobs.checkout_payloads, billing.CHECKOUT_PAYLOADS_SQL),
+    "invoice_run": (jobs.invoice_run, billing.INVOICE_RUN_SQL.format(as_of="2025-01-01")),
+    "cleanse_signups": (jobs.cleanse_signups, quality.CLEANSE_SIGNUPS_SQL),
+    "validate_users": (jobs.validate_users, quality.VALIDATE_USERS_SQL.format(as_of="2025-01-01")),
+    "validate_cars": (jobs.validate_cars, quality.VALIDATE_CARS_SQL.format(year=2025)),
+    "validate_booking_requests": (jobs.validate_booking_requests, quality.VALIDATE_BOOKING_REQUESTS_SQL),
+    "duplicate_identities": (jobs.duplicate_identities, quality.DUPLICATE_IDENTITIES_SQL),
+    "constraint_audit": (jobs.constraint_audit, quality.constraint_audit_sql()),
+    "foreign_key_audit": (jobs.foreign_key_audit, quality.FOREIGN_KEY_AUDIT_SQL),
+})
