@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import availability, billing, joins, quality, reports, search
+from fleetlake.operators import availability, billing, joins, payments, quality, reports, search
+from fleetlake.sources import notifications
 from fleetlake.sources.tables import Tables
 
 # Clock reading shared by the reporting jobs unless a caller passes its own.
@@ -280,3 +281,53 @@ def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
 def foreign_key_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return quality.foreign_key_audit({n: t[n] for n in ("users", "cars", "bookings", "payments", "messages", "reviews")})
+
+
+# --- payment notifications ---------------------------------------------------------
+
+def _events(t: Tables) -> DataFrame:
+    return notifications.parse_notifications(t.notifications)
+
+
+def ingest_notifications(spark: SparkSession, root: str) -> DataFrame:
+    return notifications.ingest_notifications(Tables(spark, root).notifications)
+
+
+def apply_notifications(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return payments.apply_notifications(_events(t), t.bookings)
+
+
+def replay_gateway_log(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return payments.replay_gateway_log(t.gateway_logs, t.bookings)
+
+
+def apply_gateway_updates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return payments.apply_gateway_updates(_events(t), t.bookings)
+
+
+def payment_ledger(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return payments.payment_ledger(_events(t), t.bookings, t.payments)
+
+
+def car_status_from_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return payments.car_status_from_payments(_events(t), t.bookings, t.cars)
+
+
+def payment_status_lookup(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return payments.payment_status_lookup(_events(t), t.bookings)
+
+
+def force_payment_status(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return payments.force_payment_status(t.booking_changes, t.bookings, as_of)
+
+
+def override_statuses(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return payments.override_statuses(t.booking_changes, t.bookings)

@@ -62,3 +62,19 @@ ORACLE_CASES.update({
     "constraint_audit": (jobs.constraint_audit, quality.constraint_audit_sql()),
     "foreign_key_audit": (jobs.foreign_key_audit, quality.FOREIGN_KEY_AUDIT_SQL),
 })
+
+from fleetlake.operators import payments
+from fleetlake.sources import notifications
+
+ORACLE_CASES.update({
+    "ingest_notifications": (jobs.ingest_notifications, notifications.INGEST_NOTIFICATIONS_SQL),
+    "apply_notifications": (jobs.apply_notifications, payments.APPLY_NOTIFICATIONS_SQL),
+    "replay_gateway_log": (jobs.replay_gateway_log, payments.REPLAY_GATEWAY_LOG_SQL),
+    "apply_gateway_updates": (jobs.apply_gateway_updates, payments.APPLY_GATEWAY_UPDATES_SQL),
+    "payment_ledger": (jobs.payment_ledger, payments.PAYMENT_LEDGER_SQL),
+    "car_status_from_payments": (jobs.car_status_from_payments, payments.CAR_STATUS_FROM_PAYMENTS_SQL),
+    "payment_status_lookup": (jobs.payment_status_lookup, payments.PAYMENT_STATUS_LOOKUP_SQL),
+    "force_payment_status": (jobs.force_payment_status,
+                             payments.FORCE_PAYMENT_STATUS_SQL.replace("{as_of}", "2025-01-01 00:05:00")),
+    "override_statuses": (jobs.override_statuses, payments.OVERRIDE_STATUSES_SQL),
+})
