@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import availability, billing, joins, payments, quality, reports, search
+from fleetlake.operators import availability, billing, joins, nightly, payments, quality, reports, search
 from fleetlake.sources import notifications
 from fleetlake.sources.tables import Tables
 
@@ -331,3 +331,37 @@ def force_payment_status(spark: SparkSession, root: str, as_of: dt.datetime = NI
 def override_statuses(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return payments.override_statuses(t.booking_changes, t.bookings)
+
+
+# --- nightly close ----------------------------------------------------------------------
+
+def complete_finished_bookings(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    return nightly.complete_finished_bookings(Tables(spark, root).bookings, as_of)
+
+
+def expire_unpaid_bookings(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    return nightly.expire_unpaid_bookings(Tables(spark, root).bookings, as_of)
+
+
+def fail_stale_pending(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return nightly.fail_stale_pending(t.bookings, t.gateway_logs, as_of)
+
+
+def release_returned_cars(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return nightly.release_returned_cars(t.cars, t.bookings, as_of)
+
+
+def release_expired_cars(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return nightly.release_expired_cars(t.cars, t.bookings, as_of)
+
+
+def purge_gateway_logs(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    return nightly.purge_gateway_logs(Tables(spark, root).gateway_logs, as_of)
+
+
+def nightly_close(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return nightly.nightly_close(t.bookings, t.cars, t.gateway_logs, as_of).changes

@@ -78,3 +78,20 @@ ORACLE_CASES.update({
                              payments.FORCE_PAYMENT_STATUS_SQL.replace("{as_of}", "2025-01-01 00:05:00")),
     "override_statuses": (jobs.override_statuses, payments.OVERRIDE_STATUSES_SQL),
 })
+
+from fleetlake.operators import nightly
+
+
+def _nightly(sql: str) -> str:
+    return sql.replace("{today}", "2025-01-01").replace("{as_of}", "2025-01-01 00:05:00")
+
+
+ORACLE_CASES.update({
+    "complete_finished_bookings": (jobs.complete_finished_bookings, _nightly(nightly.COMPLETE_FINISHED_BOOKINGS_SQL)),
+    "expire_unpaid_bookings": (jobs.expire_unpaid_bookings, _nightly(nightly.EXPIRE_UNPAID_BOOKINGS_SQL)),
+    "fail_stale_pending": (jobs.fail_stale_pending, _nightly(nightly.FAIL_STALE_PENDING_SQL)),
+    "release_returned_cars": (jobs.release_returned_cars, _nightly(nightly.RELEASE_RETURNED_CARS_SQL)),
+    "release_expired_cars": (jobs.release_expired_cars, _nightly(nightly.RELEASE_EXPIRED_CARS_SQL)),
+    "purge_gateway_logs": (jobs.purge_gateway_logs, _nightly(nightly.PURGE_GATEWAY_LOGS_SQL)),
+    "nightly_close": (jobs.nightly_close, _nightly(nightly.NIGHTLY_CLOSE_SQL)),
+})
