@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import availability, billing, joins, nightly, payments, quality, reports, search
-from fleetlake.sources import notifications
+from fleetlake.operators import availability, billing, changes, joins, nightly, payments, quality, reports, search
+from fleetlake.plans import sql
+from fleetlake.sources import export, load, notifications
 from fleetlake.sources.tables import Tables
 
 # Clock reading shared by the reporting jobs unless a caller passes its own.
@@ -365,3 +366,65 @@ def purge_gateway_logs(spark: SparkSession, root: str, as_of: dt.datetime = NIGH
 def nightly_close(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return nightly.nightly_close(t.bookings, t.cars, t.gateway_logs, as_of).changes
+
+
+# --- table changes --------------------------------------------------------------------------
+
+def create_bookings(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return changes.create_bookings(t.booking_requests, t.cars, t.bookings).accepted
+
+
+def hold_cars(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    accepted = changes.create_bookings(t.booking_requests, t.cars, t.bookings).accepted
+    return changes.hold_cars(accepted, t.cars, as_of)
+
+
+def append_rows(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    """The bookings snapshot after appending the accepted booking requests."""
+    t = Tables(spark, root)
+    accepted = changes.create_bookings(t.booking_requests, t.cars, t.bookings).accepted
+    return changes.append_rows("bookings", t.bookings, accepted.drop("seq"), as_of)
+
+
+def register_users(spark: SparkSession, root: str, as_of: dt.date = NIGHTLY_AS_OF.date()) -> DataFrame:
+    t = Tables(spark, root)
+    return changes.register_users(t.signups, t.users, as_of).accepted
+
+
+def set_booking_status(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return changes.set_booking_status(t.booking_changes, t.bookings)
+
+
+def release_cars(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return changes.release_cars(t.booking_changes, t.bookings, t.cars, as_of)
+
+
+def stamp_updates(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    """The bookings snapshot after the nightly close, stamped where values changed."""
+    t = Tables(spark, root)
+    closed = nightly.nightly_close(t.bookings, t.cars, t.gateway_logs, as_of).bookings
+    return changes.stamp_updates(t.bookings, closed, as_of)
+
+
+# --- loading, export and SQL --------------------------------------------------------------
+
+def load_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read, loaded and quarantined per shop table (the load itself is ``sources.load``)."""
+    return load.load_summary(load.read_shop_tables(spark, root))
+
+
+def export_documents(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return export.export_documents(t.users, t.bookings, t.cars, t.payments)
+
+
+def sql_reports(spark: SparkSession, root: str, year: int = 2024, month: int = 7) -> DataFrame:
+    """Registers the SQL surface and runs the monthly revenue procedure through it."""
+    t = Tables(spark, root)
+    sql.register_sql_reports(spark, {n: t[n] for n in
+                                     ("users", "cars", "bookings", "payments", "messages", "gateway_logs")})
+    return spark.sql(f"SELECT * FROM monthly_revenue_report({int(year)}, {int(month)}) ORDER BY day")

@@ -95,3 +95,18 @@ ORACLE_CASES.update({
     "purge_gateway_logs": (jobs.purge_gateway_logs, _nightly(nightly.PURGE_GATEWAY_LOGS_SQL)),
     "nightly_close": (jobs.nightly_close, _nightly(nightly.NIGHTLY_CLOSE_SQL)),
 })
+
+from fleetlake.operators import changes
+
+ORACLE_CASES.update({
+    "create_bookings": (jobs.create_bookings, changes.CREATE_BOOKINGS_SQL),
+    "set_booking_status": (jobs.set_booking_status, changes.SET_BOOKING_STATUS_SQL),
+    "release_cars": (jobs.release_cars, changes.RELEASE_CARS_SQL.replace("{as_of}", "2025-01-01 00:05:00")),
+})
+
+from fleetlake.sources import load
+
+ORACLE_CASES.update({
+    "load_tables": (jobs.load_tables, load.LOAD_SUMMARY_SQL),
+    "sql_reports": (jobs.sql_reports, reports.MONTHLY_REVENUE_SQL.format(year=2024, month=7)),
+})
