@@ -31,25 +31,25 @@ def number_rows(
     """
     key_cols = [F.col(k) for k in keys]
     ranged = df.repartitionByRange(*key_cols, *order).sortWithinPartitions(*key_cols, *order)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id()
+    tagged = ranged.withColumn("__nr_part", F.spark_partition_id()).withColumn(
+        "__nr_pos", F.monotonically_increasing_id()
     )
-    counts = tagged.groupBy("_part", *keys).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    counts = tagged.groupBy("__nr_part", *keys).agg(
+        F.min("__nr_pos").alias("__nr_first"), F.count(F.lit(1)).alias("__nr_n")
     )
-    before = Window.partitionBy(*key_cols).orderBy("_part").rowsBetween(
+    before = Window.partitionBy(*key_cols).orderBy("__nr_part").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    counts = counts.withColumn("__nr_before", F.coalesce(F.sum("__nr_n").over(before), F.lit(0)))
     if group_size:
-        counts = counts.withColumn("_size", F.sum("_n").over(Window.partitionBy(*key_cols)))
-    joined = tagged.join(counts, on=["_part", *keys], how="inner")
+        counts = counts.withColumn("__nr_size", F.sum("__nr_n").over(Window.partitionBy(*key_cols)))
+    joined = tagged.join(counts, on=["__nr_part", *keys], how="inner")
     out = joined.withColumn(
-        name, (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
+        name, (F.col("__nr_pos") - F.col("__nr_first") + F.col("__nr_before") + 1).cast("int")
     )
     if group_size:
-        out = out.withColumn(group_size, F.col("_size").cast("long"))
-    return out.drop("_part", "_pos", "_first", "_n", "_before", "_size")
+        out = out.withColumn(group_size, F.col("__nr_size").cast("long"))
+    return out.drop("__nr_part", "__nr_pos", "__nr_first", "__nr_n", "__nr_before", "__nr_size")
 
 
 def top_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int, name: str) -> DataFrame:

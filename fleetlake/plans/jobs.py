@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import availability, billing, changes, joins, nightly, payments, quality, reports, search
-from fleetlake.plans import sql
+from fleetlake.plans import sql, webhook
 from fleetlake.sources import export, load, notifications
 from fleetlake.sources.tables import Tables
 
@@ -428,3 +428,9 @@ def sql_reports(spark: SparkSession, root: str, year: int = 2024, month: int = 7
     sql.register_sql_reports(spark, {n: t[n] for n in
                                      ("users", "cars", "bookings", "payments", "messages", "gateway_logs")})
     return spark.sql(f"SELECT * FROM monthly_revenue_report({int(year)}, {int(month)}) ORDER BY day")
+
+
+def apply_payment_notifications(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    """Payment state of every booking the webhook run touched."""
+    t = Tables(spark, root)
+    return webhook.webhook_run(t.notifications, t.bookings, t.payments, t.cars, t.gateway_logs, as_of).touched
