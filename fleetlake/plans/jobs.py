@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import availability, billing, changes, joins, nightly, payments, quality, reports, search
 from fleetlake.plans import sql, webhook
-from fleetlake.sources import export, load, notifications
+from fleetlake.sources import export, load, notifications, storage
+from fleetlake.streaming import expiry, feed, gateway_log, ledger, payment_state
 from fleetlake.sources.tables import Tables
 
 # Clock reading shared by the reporting jobs unless a caller passes its own.
@@ -434,3 +435,44 @@ def apply_payment_notifications(spark: SparkSession, root: str, as_of: dt.dateti
     """Payment state of every booking the webhook run touched."""
     t = Tables(spark, root)
     return webhook.webhook_run(t.notifications, t.bookings, t.payments, t.cars, t.gateway_logs, as_of).touched
+
+
+# --- streaming ---------------------------------------------------------------------------------
+# Each job streams the feed stored under ``root`` to the end (availableNow) into a new
+# scratch folder under the session's shared folder and returns what the stream wrote.
+
+FEED_FILE = "notifications.parquet"
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = storage.scratch_dir(spark, purpose)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_gateway_log(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ck = _stream_dirs(spark, "stream-gateway-log")
+    gateway_log.stream_gateway_log(feed.read_feed(spark, root, FEED_FILE), t.bookings, t.gateway_logs, out, ck)
+    return gateway_log.stored_events(spark, out)
+
+
+def stream_payment_state(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ck = _stream_dirs(spark, "stream-payment-state")
+    payment_state.stream_payment_state(feed.read_feed(spark, root, FEED_FILE), t.bookings, out, ck)
+    return payment_state.current_state(spark, out, t.bookings)
+
+
+def stream_payment_ledger(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ck = _stream_dirs(spark, "stream-payment-ledger")
+    ledger.stream_payment_ledger(feed.read_feed(spark, root, FEED_FILE), t.bookings, t.payments, out, ck)
+    return ledger.appended_entries(spark, out)
+
+
+def stream_payment_expiry(spark: SparkSession, root: str, delay: str = "1 hour") -> DataFrame:
+    t = Tables(spark, root)
+    out, ck = _stream_dirs(spark, "stream-payment-expiry")
+    bookings_stream = feed.read_stream(spark, root, t.bookings.schema, "bookings.parquet")
+    expiry.stream_payment_expiry(bookings_stream, feed.read_feed(spark, root, FEED_FILE), t.bookings, out, ck, delay)
+    return spark.read.parquet(out)

@@ -110,3 +110,16 @@ ORACLE_CASES.update({
     "load_tables": (jobs.load_tables, load.LOAD_SUMMARY_SQL),
     "sql_reports": (jobs.sql_reports, reports.MONTHLY_REVENUE_SQL.format(year=2024, month=7)),
 })
+
+ORACLE_CASES.update({
+    "stream_gateway_log": (jobs.stream_gateway_log, notifications.INGEST_NOTIFICATIONS_SQL),
+    "stream_payment_state": (jobs.stream_payment_state, payments.APPLY_NOTIFICATIONS_SQL),
+    "stream_payment_ledger": (jobs.stream_payment_ledger, payments.PAYMENT_LEDGER_SQL),
+})
+
+from fleetlake.streaming import expiry
+
+ORACLE_CASES.update({
+    "stream_payment_expiry": (jobs.stream_payment_expiry, expiry.STREAM_PAYMENT_EXPIRY_SQL.replace(
+        "{events}", notifications.INGEST_NOTIFICATIONS_SQL).replace("{delay}", "1 hour")),
+})
