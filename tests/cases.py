@@ -59,7 +59,7 @@ ORACLE_CASES.update({
     "validate_cars": (jobs.validate_cars, quality.VALIDATE_CARS_SQL.format(year=2025)),
     "validate_booking_requests": (jobs.validate_booking_requests, quality.VALIDATE_BOOKING_REQUESTS_SQL),
     "duplicate_identities": (jobs.duplicate_identities, quality.DUPLICATE_IDENTITIES_SQL),
-    "constraint_audit": (jobs.constraint_audit, quality.constraint_audit_sql()),
+    "constraint_audit": (jobs.constraint_audit, quality.CONSTRAINT_AUDIT_SQL),
     "foreign_key_audit": (jobs.foreign_key_audit, quality.FOREIGN_KEY_AUDIT_SQL),
 })
 
