@@ -67,7 +67,8 @@ def catalog_filter(
     return cars.where(cond)
 
 
-_CHEAPEST = [F.col("daily_rate").asc_nulls_last(), F.col("id").asc()]
+def _cheapest() -> list[Column]:
+    return [F.col("daily_rate").asc_nulls_last(), F.col("id").asc()]
 
 
 def catalog_search(cars: DataFrame, **filters) -> DataFrame:
@@ -75,13 +76,13 @@ def catalog_search(cars: DataFrame, **filters) -> DataFrame:
     matches = catalog_filter(cars, **filters).select(
         "id", "brand", "model", "plate", "car_type", "transmission", "seats", "daily_rate"
     )
-    return number_rows(matches, [], _CHEAPEST, "position")
+    return number_rows(matches, [], _cheapest(), "position")
 
 
 def catalog_page(cars: DataFrame, page: int, size: int = PAGE_SIZE, **filters) -> DataFrame:
     """One catalogue page with match count, page count and the car types on offer."""
     matches = catalog_filter(cars, **filters).select("id", "brand", "model", "daily_rate")
-    ranked = number_rows(matches, [], _CHEAPEST, "position", group_size="total_matches")
+    ranked = number_rows(matches, [], _cheapest(), "position", group_size="total_matches")
     types = cars.where((F.col("status") == "available") & F.col("car_type").isNotNull()).agg(
         F.array_sort(F.collect_set("car_type"))
     )
@@ -115,7 +116,8 @@ def catalog_sorted(cars: DataFrame, bookings: DataFrame, sort: str = "price_asc"
 
 # --- administrators' lists ----------------------------------------------------
 
-_NEWEST_CREATED = [F.col("created_at").desc_nulls_last(), F.col("id").asc()]
+def _newest_created() -> list[Column]:
+    return [F.col("created_at").desc_nulls_last(), F.col("id").asc()]
 
 
 def fleet_search(cars: DataFrame, status: str | None = None, search: str | None = None) -> DataFrame:
@@ -124,7 +126,7 @@ def fleet_search(cars: DataFrame, status: str | None = None, search: str | None
         [F.col("brand"), F.col("model"), F.col("plate")], search
     )
     matches = cars.where(cond).select("id", "brand", "model", "plate", "status", "daily_rate", "created_at")
-    return number_rows(matches, [], _NEWEST_CREATED, "position")
+    return number_rows(matches, [], _newest_created(), "position")
 
 
 def user_search(users: DataFrame, role: str | None = None, status: str | None = "active",
@@ -137,7 +139,7 @@ def user_search(users: DataFrame, role: str | None = None, status: str | None =
     matches = users.where(cond).select(
         "id", "name", "email", "national_id", "phone", "role", "status", "created_at", "last_login", "photo"
     )
-    return number_rows(matches, [], _NEWEST_CREATED, "position")
+    return number_rows(matches, [], _newest_created(), "position")
 
 
 def booking_filter(
@@ -163,7 +165,8 @@ def booking_filter(
     )
 
 
-_NEWEST_BOOKED = [F.col("booked_at").desc_nulls_last(), F.col("id").asc()]
+def _newest_booked() -> list[Column]:
+    return [F.col("booked_at").desc_nulls_last(), F.col("id").asc()]
 
 
 def booking_search(bookings: DataFrame, users: DataFrame, cars: DataFrame, **filters) -> DataFrame:
@@ -171,14 +174,14 @@ def booking_search(bookings: DataFrame, users: DataFrame, cars: DataFrame, **fil
     matches = booking_filter(bookings, users, cars, **filters).select(
         "id", "code", "customer_name", "email", "brand", "model", "booked_at", "total", "status", "payment_status"
     )
-    return number_rows(matches, [], _NEWEST_BOOKED, "position")
+    return number_rows(matches, [], _newest_booked(), "position")
 
 
 def booking_search_page(bookings: DataFrame, users: DataFrame, cars: DataFrame, page: int,
                         size: int = PAGE_SIZE, **filters) -> DataFrame:
     """One page of the administrators' booking list with match and page counts."""
     matches = booking_filter(bookings, users, cars, **filters).select("id", "code", "booked_at")
-    ranked = number_rows(matches, [], _NEWEST_BOOKED, "position", group_size="total_matches")
+    ranked = number_rows(matches, [], _newest_booked(), "position", group_size="total_matches")
     return page_window(ranked, page, size).select(
         "id", "code", "position", "total_matches", page_count(F.col("total_matches"), size).alias("total_pages")
     )
@@ -193,7 +196,7 @@ def customer_bookings(bookings: DataFrame, cars: DataFrame, user_id: int | None
     joined = b.select(
         "id", "user_id", "car_id", "code", "start_date", "end_date", "total", "status", "payment_status", "booked_at"
     ).join(cars.select(F.col("id").alias("car_id"), "brand", "model", "image"), "car_id")
-    ranked = number_rows(joined, ["user_id"], _NEWEST_BOOKED, "position")
+    ranked = number_rows(joined, ["user_id"], _newest_booked(), "position")
     return ranked.select(
         "id", "user_id", "code", "brand", "model", "image", "start_date", "end_date", "total", "status",
         "payment_status", "position",

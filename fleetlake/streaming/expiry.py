@@ -51,13 +51,14 @@ def _timers(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iter
         return
     code, expires_ms, decided_ms = state.get if state.exists else (None, _NONE, _NONE)
     for pdf in rows:
-        created = pdf[pdf["kind"] == "created"]
-        if len(created):
-            code = created["code"].iloc[0]
-            expires_ms = int(created["event_ms"].iloc[0])
-        decided = pdf[pdf["kind"] == "decided"]
-        if len(decided):
-            first = int(decided["event_ms"].min())
+        created = pdf["kind"].to_numpy() == "created"
+        event_ms = pdf["event_ms"].to_numpy()
+        if created.any():
+            i = int(created.argmax())
+            code = pdf["code"].iat[i]
+            expires_ms = int(event_ms[i])
+        if not created.all():
+            first = int(event_ms[~created].min())
             decided_ms = first if decided_ms == _NONE else min(decided_ms, first)
     state.update((code, expires_ms, decided_ms))
     watermark = state.getCurrentWatermarkMs()
