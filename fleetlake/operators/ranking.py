@@ -6,6 +6,11 @@ over many partitions.  Each partition reports, per key, how many rows it holds;
 a small aggregate turns those counts into offsets that are joined back.  The
 result equals ``row_number()`` over ``Window.partitionBy(keys).orderBy(order)``.
 
+The rows are tagged with their partition and position once, behind a reliable
+checkpoint: both consumers (the per-partition counts and the join back) then
+read the same partitions, so the positions agree even if an executor is lost
+and upstream shuffles are re-run in another order.
+
 For top-k per group, use ``top_per_group``: ``row_number() <= k`` is planned as a
 ``WindowGroupLimit`` that keeps at most k rows per group before the shuffle.
 """
@@ -15,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.sources.storage import ensure_checkpoint_dir
+
 
 def number_rows(
     df: DataFrame,
@@ -34,6 +41,8 @@ def number_rows(
     tagged = ranged.withColumn("__nr_part", F.spark_partition_id()).withColumn(
         "__nr_pos", F.monotonically_increasing_id()
     )
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=False)
     counts = tagged.groupBy("__nr_part", *keys).agg(
         F.min("__nr_pos").alias("__nr_first"), F.count(F.lit(1)).alias("__nr_n")
     )
