@@ -180,7 +180,7 @@ def nightly_close(bookings: DataFrame, cars: DataFrame, gateway_logs: DataFrame,
     6. Bookings still pending with a failure log older than an hour become failed and cancelled.
     Cars of bookings that step from a non-terminal to a terminal status in 2, 3 or 6 are freed.
     """
-    b0 = bookings
+    b0 = bookings.withColumns({"_s0": F.col("status"), "_p0": F.col("payment_status")})
     b1 = b0.withColumn("status", F.when(completes(as_of), F.lit("completed")).otherwise(F.col("status")))
     exp = expires(as_of)
     b2 = b1.withColumns({
@@ -188,20 +188,19 @@ def nightly_close(bookings: DataFrame, cars: DataFrame, gateway_logs: DataFrame,
         "payment_status": F.when(exp, F.lit("expired")).otherwise(F.col("payment_status")),
     })
     b3 = fails(b2, gateway_logs, as_of)
-    b3 = b3.withColumns({
+    compared = b3.withColumns({
         "status": F.when(F.col("_fails"), F.lit("cancelled")).otherwise(F.col("status")),
         "payment_status": F.when(F.col("_fails"), F.lit("failed")).otherwise(F.col("payment_status")),
     }).drop("_fails")
 
-    old = b0.select("id", F.col("status").alias("_s0"), F.col("payment_status").alias("_p0"))
-    compared = b3.join(old, "id")
+    # The starting values ride along in _s0/_p0, so no self-join is needed to find changes.
     changed = ~F.col("status").eqNullSafe(F.col("_s0")) | ~F.col("payment_status").eqNullSafe(F.col("_p0"))
     new_bookings = compared.withColumn(
         "updated_at", F.when(changed, _ts(as_of)).otherwise(F.col("updated_at"))
     ).select(*bookings.columns)
     changes = compared.where(changed).select("id", "code", "status", "payment_status")
 
-    returned = b0.where((F.col("status") == "completed") & (F.col("end_date") < _today(as_of))).select("car_id")
+    returned = bookings.where((F.col("status") == "completed") & (F.col("end_date") < _today(as_of))).select("car_id")
     stepped = compared.where(~is_terminal(F.col("_s0")) & is_terminal(F.col("status"))).select("car_id")
     expired = new_bookings.where(
         (F.col("payment_status") == "expired") & (F.col("status") == "cancelled")

@@ -476,3 +476,15 @@ def stream_payment_expiry(spark: SparkSession, root: str, delay: str = "1 hour")
     bookings_stream = feed.read_stream(spark, root, t.bookings.schema, "bookings.parquet")
     expiry.stream_payment_expiry(bookings_stream, feed.read_feed(spark, root, FEED_FILE), t.bookings, out, ck, delay)
     return spark.read.parquet(out)
+
+
+# --- fleet planning ------------------------------------------------------------------------------
+
+def fleet_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.fleet_utilisation(t.bookings, t.cars)
+
+
+def revenue_by_car_type(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.revenue_by_car_type(t.bookings, t.cars)

@@ -123,3 +123,8 @@ ORACLE_CASES.update({
     "stream_payment_expiry": (jobs.stream_payment_expiry, expiry.STREAM_PAYMENT_EXPIRY_SQL.replace(
         "{events}", notifications.INGEST_NOTIFICATIONS_SQL).replace("{delay}", "1 hour")),
 })
+
+ORACLE_CASES.update({
+    "fleet_utilisation": (jobs.fleet_utilisation, reports.FLEET_UTILISATION_SQL),
+    "revenue_by_car_type": (jobs.revenue_by_car_type, reports.REVENUE_BY_CAR_TYPE_SQL),
+})
