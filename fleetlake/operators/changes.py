@@ -20,7 +20,6 @@ from fleetlake.functions.status import is_terminal
 from fleetlake.operators.billing import booking_code
 from fleetlake.operators.payments import apply_folded, fold_writes
 from fleetlake.operators.quality import MAX_RENTAL_DAYS, cleansed_candidates, user_rule_array
-from fleetlake.operators.ranking import number_rows
 from fleetlake.schemas import MONEY, TABLES, TS
 from fleetlake.sources.storage import cut_lineage
 
@@ -40,11 +39,10 @@ def _ts(value) -> Column:
     return F.lit(value).cast(TS)
 
 
-def new_ids(rows: DataFrame, existing: DataFrame, order: list[Column] | None = None) -> DataFrame:
-    """Adds ``id`` = the table's largest id + the row's rank in ``order`` (default ``seq``)."""
+def new_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
+    """Adds ``id`` = the table's largest id + the row's ``seq`` (unique per batch, so ids are too)."""
     base = existing.agg(F.coalesce(F.max("id"), F.lit(0)))
-    ranked = number_rows(rows, [], order or [F.col("seq").asc()], "_rank")
-    return ranked.withColumn("id", base.scalar() + F.col("_rank")).drop("_rank")
+    return rows.withColumn("id", base.scalar() + F.col("seq"))
 
 
 def append_rows(table: str, existing: DataFrame, rows: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.ranking import number_rows
 from fleetlake.functions.status import BAD_STATUSES, OK_STATUSES, WAIT_STATUSES, is_terminal
 from fleetlake.schemas import TS
 from fleetlake.sources.notifications import INGEST_NOTIFICATIONS_SQL
@@ -164,7 +163,7 @@ def owed_entries(ok_events: DataFrame, payments: DataFrame, order: str, status:
     first = ok_events.groupBy("booking_id", "transaction_id").agg(
         F.min_by(F.struct(
             F.col("booking_total").alias("amount"), status.alias("status"), F.col(time_col).alias("paid_at"),
-            "payment_type", "bank", "va_number",
+            "payment_type", "bank", "va_number", F.col(order).alias("seq"),
         ), F.col(order)).alias("e")
     )
     ledger = payments.select(F.col("booking_id").alias("_b"), F.col("transaction_id").alias("_t"))
@@ -177,18 +176,27 @@ def owed_entries(ok_events: DataFrame, payments: DataFrame, order: str, status:
         "booking_id", "transaction_id", F.col("e.amount").alias("amount"), F.lit("gateway").alias("method"),
         F.col("e.status").alias("status"), F.col("e.paid_at").cast(TS).alias("paid_at"),
         F.col("e.payment_type").alias("payment_type"), F.col("e.bank").alias("bank"),
-        F.col("e.va_number").alias("va_number"),
+        F.col("e.va_number").alias("va_number"), F.col("e.seq").alias("seq"),
     )
 
 
 def payment_ledger(events: DataFrame, bookings: DataFrame, payments: DataFrame) -> DataFrame:
     """Entries owed for OK notifications: booking total, method gateway, status success."""
     ok = match_bookings(events, bookings).where(F.col("transaction_status").isin(*OK_STATUSES))
+    return owed_entries(ok, payments, "seq", F.lit("success"), "settlement_time").drop("seq")
+
+
+def payment_ledger_with_seq(events: DataFrame, bookings: DataFrame, payments: DataFrame) -> DataFrame:
+    """``payment_ledger`` plus the seq of each entry's event, for id assignment."""
+    ok = match_bookings(events, bookings).where(F.col("transaction_status").isin(*OK_STATUSES))
     return owed_entries(ok, payments, "seq", F.lit("success"), "settlement_time")
 
 
 def log_ledger(gateway_logs: DataFrame, bookings: DataFrame, payments: DataFrame) -> DataFrame:
-    """Entries the trigger adds for OK log rows: success for settlement, capture for capture."""
+    """Entries the trigger adds for OK log rows: success for settlement, capture for capture.
+
+    ``seq`` holds the id of the log row each entry comes from.
+    """
     ok = match_bookings(gateway_logs.withColumnRenamed("id", "log_id"), bookings, "code").where(
         F.col("transaction_status").isin(*OK_STATUSES)
     )
@@ -197,11 +205,13 @@ def log_ledger(gateway_logs: DataFrame, bookings: DataFrame, payments: DataFrame
 
 
 def ledger_with_ids(entries: DataFrame, payments: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Entries with fresh ids after the ledger's largest id, ready to append."""
+    """Entries with ids = the ledger's largest id + the entry's source ``seq``, ready to append.
 
+    Each source event or log row yields at most one entry, so the ids are
+    unique and the same input gives the same ids.
+    """
     base = payments.agg(F.coalesce(F.max("id"), F.lit(0)))
-    numbered = number_rows(entries, [], [F.col("booking_id").asc(), F.col("transaction_id").asc_nulls_first()], "_n")
-    out = numbered.withColumn("id", base.scalar() + F.col("_n")).drop("_n")
+    out = entries.withColumn("id", base.scalar() + F.col("seq")).drop("seq")
     if as_of is not None:
         stamp = F.lit(as_of).cast(TS)
         out = out.withColumn("created_at", stamp).withColumn("updated_at", stamp)

@@ -66,7 +66,7 @@ def webhook_run(feed: DataFrame, bookings: DataFrame, payments: DataFrame, cars:
 
     state = pay.apply_notifications(events, bookings)
     b1 = merge_rows(bookings, state, "code", pay.STATE_COLUMNS, as_of)
-    entries = pay.ledger_with_ids(pay.payment_ledger(events, bookings, payments), payments, as_of)
+    entries = pay.ledger_with_ids(pay.payment_ledger_with_seq(events, bookings, payments), payments, as_of)
     p1 = payments.unionByName(entries, allowMissingColumns=True)
     car_state = pay.car_status_from_payments(events, bookings, cars)
     c1 = merge_rows(cars, car_state, "id", ["status"], as_of, updates_key="car_id")

@@ -90,7 +90,7 @@ def test_append_rows_fills_defaults(spark):
     rows = spark.createDataFrame([(7, "B", "b@c.de", "2"), (3, "C", "c@d.ef", "3")],
                                  "seq long, name string, email string, national_id string")
     out = {r.name: r for r in changes.append_rows("users", users, rows, AS_OF).collect()}
-    assert out["C"].id == 41 and out["B"].id == 42
+    assert out["C"].id == 43 and out["B"].id == 47
     assert out["B"].role == "customer" and out["B"].status == "active" and out["B"].created_at == AS_OF
     assert out["A"].role is None
 
