@@ -81,14 +81,22 @@ def stream_payment_expiry(bookings_stream: DataFrame, feed: DataFrame, bookings:
         F.col("id").alias("booking_id"), F.lit("created").alias("kind"), "code",
         (F.col("created_at") + F.expr("INTERVAL 24 HOURS")).cast("timestamp").alias("event_time"),
     )
-    stamped = feed.withColumn("event_time", F.col("received_at").cast("timestamp")).withWatermark("event_time", delay)
+    stamped = feed.withColumn("event_time", F.col("received_at").cast("timestamp"))
     events = parse_notifications(stamped, dedupe=False)
     deciding = match_bookings(events, bookings).where(
         F.col("transaction_status").isin(*OK_STATUSES, *BAD_STATUSES)
     ).select("booking_id", F.lit("decided").alias("kind"), F.lit(None).cast("string").alias("code"), "event_time")
-    created = created.withColumn("event_ms", F.unix_millis("event_time"))
-    deciding = deciding.withColumn("event_ms", F.unix_millis("event_time"))
-    facts = deciding.unionByName(created)
+    # Every feed row, usable or not, moves the clock.  The watermark sits above the
+    # union with these ticks, and the filter that drops them names the event-time
+    # column, so the optimizer cannot push it (or the deciding filters) below the
+    # watermark and make the clock follow deciding events only.
+    ticks = stamped.select(
+        F.lit(None).cast("long").alias("booking_id"), F.lit("tick").alias("kind"),
+        F.lit(None).cast("string").alias("code"), "event_time",
+    )
+    clock = deciding.unionByName(ticks).withWatermark("event_time", delay)
+    clock = clock.where(F.col("booking_id").isNotNull() | F.col("event_time").isNull())
+    facts = clock.unionByName(created).withColumn("event_ms", F.unix_millis("event_time"))
     expired = facts.groupBy("booking_id").applyInPandasWithState(
         _timers, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
