@@ -1,12 +1,14 @@
 """Snapshot folders, scratch folders and lineage cuts on shared storage.
 
 A job that changes several tables writes every table of the next snapshot into
-a new folder and only then records that folder as current, so a reader never
-sees half of a change.  Nothing is overwritten in place.
+a new folder and only then publishes it with a marker, so a reader never sees
+half of a change.  Nothing is overwritten or deleted: each write goes to a new
+folder, and the newest published marker names the current snapshot.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -14,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-CURRENT_POINTER = "_current"
+PUBLISHED = "_published"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,28 +58,34 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def new_snapshot_id() -> str:
+    """A snapshot name that sorts by creation time and never repeats."""
+    return f"snapshot-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
+
+
 def write_snapshot(tables: dict[str, DataFrame], root: str, snapshot_id: str | None = None) -> str:
     """Writes every table under ``root/<snapshot_id>/`` and then publishes that folder.
 
-    Returns the snapshot folder.  The pointer ``root/_current`` names the last
-    published snapshot; it is written only after every table has been written.
+    Returns the snapshot folder.  The marker ``root/_published/<snapshot_id>``
+    is written only after every table has been written.
     """
     if not tables:
         raise ValueError("no tables to write")
     spark = next(iter(tables.values())).sparkSession
-    snap = snapshot_id or f"snapshot-{uuid.uuid4().hex[:12]}"
+    snap = snapshot_id or new_snapshot_id()
     folder = f"{root.rstrip('/')}/{snap}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
-    spark.createDataFrame([(snap,)], "snapshot string").coalesce(1).write.mode("overwrite").text(
-        f"{root.rstrip('/')}/{CURRENT_POINTER}"
+    spark.createDataFrame([(snap,)], "snapshot string").coalesce(1).write.mode("errorifexists").parquet(
+        f"{root.rstrip('/')}/{PUBLISHED}/{snap}"
     )
     return folder
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str:
-    """The folder of the last published snapshot under ``root``."""
-    snap = spark.read.text(f"{root.rstrip('/')}/{CURRENT_POINTER}").first()[0]
+    """The folder of the newest published snapshot under ``root``."""
+    markers = spark.read.parquet(f"{root.rstrip('/')}/{PUBLISHED}/*")
+    snap = markers.agg({"snapshot": "max"}).first()[0]
     return f"{root.rstrip('/')}/{snap}"
 
 

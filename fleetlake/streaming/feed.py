@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -47,3 +50,27 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def commit_batch(df: DataFrame, out: str, batch_id: int) -> None:
+    """Stores one micro-batch's rows exactly once, without overwriting anything.
+
+    Rows go to a fresh attempt folder; a commit marker written afterwards makes
+    the attempt visible.  A replayed batch that finds a commit does nothing, and
+    an attempt that failed before its commit stays invisible to readers.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{out}/_commits/batch_id={batch_id}"):
+        return
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{out}/data/batch_id={batch_id}/attempt={attempt}")
+    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("errorifexists").parquet(
+        f"{out}/_commits/batch_id={batch_id}/attempt={attempt}"
+    )
+
+
+def committed(spark: SparkSession, out: str) -> DataFrame:
+    """All committed micro-batch rows, with their ``batch_id``."""
+    commits = spark.read.parquet(f"{out}/_commits").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    data = spark.read.parquet(f"{out}/data")
+    return data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -3,7 +3,7 @@
 The stream keeps, per (booking, transaction id) pair, the lowest-seq OK event
 (``min_by`` in update mode; null transaction ids group together).  Each
 micro-batch appends the pairs that neither the ledger nor an earlier batch
-holds, under its own batch folder, so a replayed batch rewrites only itself.
+holds, committed once per batch id, so a replayed batch appends nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake.functions.status import OK_STATUSES
 from fleetlake.operators.payments import LEDGER_COLUMNS, match_bookings
 from fleetlake.sources.notifications import parse_notifications
-from fleetlake.streaming.feed import path_exists, run
+from fleetlake.streaming.feed import commit_batch, committed, path_exists, run
 from fleetlake.schemas import TS
 
 
@@ -41,8 +41,8 @@ def stream_payment_ledger(feed: DataFrame, bookings: DataFrame, payments: DataFr
         )
         rows = rows.join(ledger, (rows["booking_id"] == ledger["_b"]) & rows["transaction_id"].eqNullSafe(ledger["_t"]),
                          "left_anti")
-        if path_exists(spark, out):
-            earlier = spark.read.parquet(out).where(F.col("batch_id") < batch_id).select(
+        if path_exists(spark, f"{out}/_commits"):
+            earlier = committed(spark, out).where(F.col("batch_id") < batch_id).select(
                 F.col("booking_id").alias("_b"), F.col("transaction_id").alias("_t"), F.col("seq").alias("_s")
             )
             rows = rows.join(
@@ -51,14 +51,14 @@ def stream_payment_ledger(feed: DataFrame, bookings: DataFrame, payments: DataFr
                 & (earlier["_s"] <= rows["seq"]),
                 "left_anti",
             )
-        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        commit_batch(rows, out, batch_id)
 
     return run(first.writeStream.outputMode("update").foreachBatch(store), checkpoint, available_now)
 
 
 def appended_entries(spark: SparkSession, out: str) -> DataFrame:
     """The entries appended so far, one per pair, from its lowest-seq event."""
-    stored = spark.read.parquet(out)
+    stored = committed(spark, out)
     best = stored.groupBy("booking_id", "transaction_id").agg(
         F.min_by(F.struct(*[c for c in LEDGER_COLUMNS if c not in ("booking_id", "transaction_id")]),
                  F.col("seq")).alias("e")

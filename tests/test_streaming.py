@@ -99,7 +99,7 @@ def test_payment_ledger_stream(spark, split_feed, scratch):
     batch = payments.payment_ledger(notifications.parse_notifications(t.notifications), t.bookings, t.payments)
     appended = ledger.appended_entries(spark, out)
     assert _same(appended, batch)
-    raw = spark.read.parquet(out)
+    raw = feed.committed(spark, out)
     assert raw.count() == raw.select("booking_id", "transaction_id").distinct().count()
 
 
@@ -116,3 +116,12 @@ def test_expiry_stream(spark, split_feed, scratch, data_dir):
     sql = expiry.STREAM_PAYMENT_EXPIRY_SQL.replace("{events}", notifications.INGEST_NOTIFICATIONS_SQL).replace(
         "{delay}", "1 hour")
     assert compare(spark.read.parquet(out), duck(root), sql) is None
+
+
+def test_replayed_batch_commits_once(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    feed.commit_batch(rows, f"{scratch}/store", 0)
+    feed.commit_batch(rows, f"{scratch}/store", 0)
+    feed.commit_batch(rows.limit(1), f"{scratch}/store", 1)
+    got = sorted((r.batch_id, r.k) for r in feed.committed(spark, f"{scratch}/store").collect())
+    assert got == [(0, 1), (0, 2), (1, 1)]
