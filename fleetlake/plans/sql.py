@@ -5,7 +5,7 @@ the session catalogue and defines SQL functions over them:
 
 * scalar: ``booking_code_for(booked_at, id)``, ``user_total_spent(user_id)``,
   ``payment_status_of(code)``, ``car_is_free(car_id, start, end)``;
-* table: ``daily_stats_on(date)``, ``monthly_revenue_report(year, month)``,
+* table: ``daily_stats_on(date)`` (no row for a date without bookings), ``monthly_revenue_report(year, month)``,
   ``payment_token_of(code)``, ``gateway_report_between(start, end)``.
 
 All are SQL functions, so Catalyst inlines and optimizes them like any query;
@@ -46,11 +46,11 @@ FUNCTIONS = [
        RETURNS TABLE (booking_date DATE, total_orders BIGINT, total_customers BIGINT,
                       total_revenue DECIMAL(20,2), cars_rented BIGINT, pending_payments BIGINT,
                       failed_payments BIGINT)
-       RETURN SELECT d, count(id), count(DISTINCT user_id),
+       RETURN SELECT to_date(booked_at), count(id), count(DISTINCT user_id),
                      CAST(coalesce(sum(CASE WHEN payment_status = 'paid' THEN total END), 0) AS DECIMAL(20,2)),
                      count(DISTINCT CASE WHEN payment_status = 'paid' THEN car_id END),
                      count_if(payment_status = 'pending'), count_if(payment_status = 'failed')
-              FROM bookings WHERE to_date(booked_at) = d""",
+              FROM bookings WHERE to_date(booked_at) = d GROUP BY to_date(booked_at)""",
     """CREATE OR REPLACE TEMPORARY FUNCTION monthly_revenue_report(y INT, m INT)
        RETURNS TABLE (day INT, order_count BIGINT, daily_revenue DECIMAL(20,2), successful_payments BIGINT,
                       pending_payments BIGINT, failed_payments BIGINT)
