@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import billing, changes, nightly, payments
 from fleetlake.plans.webhook import merge_rows, webhook_run
-from fleetlake.schemas import SHOP_TABLES
+from fleetlake.schemas import SHOP_TABLES, TABLES
 from fleetlake.sources import storage
-from fleetlake.sources.tables import Tables
+from fleetlake.sources.storage import path_exists
+from fleetlake.sources.tables import Tables, table_path
 
 
 def _complete(t: Tables, changed: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: changed.get(name, t[name]) for name in SHOP_TABLES} | {
-        k: v for k, v in changed.items() if k not in SHOP_TABLES
+    """Changed tables plus every other table present in the source folder, unchanged."""
+    present = [n for n in TABLES if n in changed or path_exists(t.spark, table_path(t.root, n))]
+    return {name: changed.get(name, t[name]) for name in present} | {
+        k: v for k, v in changed.items() if k not in TABLES
     }
 
 
@@ -138,3 +141,25 @@ def run_payment_changes(spark: SparkSession, root: str, out_root: str, as_of: dt
     ).groupBy("car_id").agg(F.max_by("status", "seq").alias("status"))
     cars = merge_rows(t.cars, car_updates, "id", ["status"], as_of, updates_key="car_id")
     return storage.write_snapshot(_complete(t, {"bookings": b3, "payments": ledger, "cars": cars}), out_root)
+
+
+def run_ingest(spark: SparkSession, root: str, out_root: str) -> str:
+    """The feed parsed: applied events appended to the gateway log, rejects written.
+
+    Rerunning over a snapshot that already holds the appended rows appends
+    nothing: log rows are matched on their identity (code, transaction,
+    status, time and payload) before ids are assigned.
+    """
+    from fleetlake.functions.status import BAD_STATUSES, OK_STATUSES, WAIT_STATUSES
+    from fleetlake.sources import notifications
+
+    t = Tables(spark, root)
+    events = notifications.parse_notifications(t.notifications)
+    applied = payments.match_bookings(events, t.bookings).where(
+        F.col("transaction_status").isin(*OK_STATUSES, *WAIT_STATUSES, *BAD_STATUSES)
+    ).select(*events.columns)
+    logs = t.gateway_logs.unionByName(notifications.append_gateway_log(t.gateway_logs, applied))
+    return storage.write_snapshot(_complete(t, {
+        "gateway_logs": logs, "events": notifications.ingest_notifications(t.notifications),
+        "rejected_notifications": notifications.rejected_notifications(t.notifications),
+    }), out_root)

@@ -89,6 +89,14 @@ def current_snapshot(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/{snap}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
 def local_path(path: str) -> str:
     """Strips a ``file:`` scheme, for checks that look at local folders."""
     return path[len("file:"):] if path.startswith("file:") else os.fspath(path)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetlake.schemas import NOTIFICATIONS
+from fleetlake.sources.storage import path_exists
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType = NOTIFICATIONS,
@@ -38,13 +39,6 @@ def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -
     return writer.start()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet dataset at ``path``, or an empty frame of ``schema`` before its first write."""
     if path_exists(spark, path):

@@ -69,3 +69,12 @@ def test_payment_changes_and_invoices_runs(spark, data_dir, scratch):
     inv = runs.run_invoices(spark, f"{data_dir}/sf0.01", f"{scratch}/inv", AS_OF.date())
     rows = spark.read.parquet(f"{inv}/invoices.parquet")
     assert rows.where("amount_words IS NULL").count() == 0 and rows.count() > 0
+
+
+def test_ingest_run_appends_once(spark, data_dir, scratch):
+    first = runs.run_ingest(spark, f"{data_dir}/odd", f"{scratch}/snaps")
+    logs1 = spark.read.parquet(f"{first}/gateway_logs.parquet")
+    before = spark.read.parquet(f"{data_dir}/odd/gateway_logs.parquet").count()
+    assert logs1.count() > before
+    second = runs.run_ingest(spark, first, f"{scratch}/snaps")
+    assert spark.read.parquet(f"{second}/gateway_logs.parquet").count() == logs1.count()
