@@ -23,6 +23,7 @@ from fleetlake.functions.status import BAD_STATUSES, OK_STATUSES, WAIT_STATUSES
 from fleetlake.operators import payments as pay
 from fleetlake.schemas import TS
 from fleetlake.sources import notifications as feed_io
+from fleetlake.sources.storage import cut_lineage
 
 
 def merge_rows(table: DataFrame, updates: DataFrame, key: str, columns: list[str],
@@ -60,7 +61,9 @@ class WebhookRun:
 
 def webhook_run(feed: DataFrame, bookings: DataFrame, payments: DataFrame, cars: DataFrame,
                 gateway_logs: DataFrame, as_of: dt.datetime) -> WebhookRun:
-    events = feed_io.parse_notifications(feed)
+    # Parsed once and materialized: five branches below read the events, and
+    # re-parsing the JSON feed in each would multiply the most expensive step.
+    events = cut_lineage(feed_io.parse_notifications(feed))
     st = F.col("transaction_status")
     handled = st.isin(*OK_STATUSES, *WAIT_STATUSES, *BAD_STATUSES)
 
