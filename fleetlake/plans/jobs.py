@@ -488,3 +488,12 @@ def fleet_utilisation(spark: SparkSession, root: str) -> DataFrame:
 def revenue_by_car_type(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.revenue_by_car_type(t.bookings, t.cars)
+
+
+def payment_latency(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_latency(Tables(spark, root).bookings)
+
+
+def gateway_funnel(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.gateway_funnel(_events(t), t.bookings)

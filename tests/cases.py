@@ -128,3 +128,8 @@ ORACLE_CASES.update({
     "fleet_utilisation": (jobs.fleet_utilisation, reports.FLEET_UTILISATION_SQL),
     "revenue_by_car_type": (jobs.revenue_by_car_type, reports.REVENUE_BY_CAR_TYPE_SQL),
 })
+
+ORACLE_CASES.update({
+    "gateway_funnel": (jobs.gateway_funnel, reports.GATEWAY_FUNNEL_SQL.replace(
+        "{events}", notifications.INGEST_NOTIFICATIONS_SQL)),
+})

@@ -131,3 +131,28 @@ def test_monthly_revenue_december_boundary(spark):
     rows = reports.monthly_revenue(b, 2024, 12).collect()
     assert [(r.day, r.order_count, r.daily_revenue, r.successful_payments) for r in rows] == [
         (31, 2, Decimal("5.00"), 1)]
+
+
+def test_payment_latency_close_to_exact(spark, data_dir):
+    import numpy as np
+
+    from fleetlake.plans import jobs
+
+    root = f"{data_dir}/sf0.01"
+    got = {r.booking_date: r for r in jobs.payment_latency(spark, root).collect()}
+    b = spark.read.parquet(f"{root}/bookings.parquet").where(
+        "payment_status = 'paid' AND paid_at IS NOT NULL AND booked_at IS NOT NULL"
+    ).select(F.to_date("booked_at").alias("d"),
+             ((F.unix_timestamp("paid_at") - F.unix_timestamp("booked_at")) / 60.0).alias("m")).collect()
+    per_day = {}
+    for r in b:
+        per_day.setdefault(r.d, []).append(r.m)
+    assert got.keys() == per_day.keys()
+    for d, values in per_day.items():
+        values = np.sort(np.array(values))
+        g = got[d]
+        assert g.paid_bookings == len(values)
+        assert abs(g.mean_minutes - values.mean()) < 1e-6 * max(1.0, abs(values.mean()))
+        for q, est in ((0.5, g.median_minutes), (0.9, g.p90_minutes)):
+            rank = np.searchsorted(values, est, side="right")
+            assert abs(rank / len(values) - q) <= 1.0 / len(values) + 0.001
