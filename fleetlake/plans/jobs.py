@@ -497,3 +497,8 @@ def payment_latency(spark: SparkSession, root: str) -> DataFrame:
 def gateway_funnel(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.gateway_funnel(_events(t), t.bookings)
+
+
+def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.repeat_customers(t.users, t.bookings)

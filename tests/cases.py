@@ -133,3 +133,7 @@ ORACLE_CASES.update({
     "gateway_funnel": (jobs.gateway_funnel, reports.GATEWAY_FUNNEL_SQL.replace(
         "{events}", notifications.INGEST_NOTIFICATIONS_SQL)),
 })
+
+ORACLE_CASES.update({
+    "repeat_customers": (jobs.repeat_customers, reports.REPEAT_CUSTOMERS_SQL),
+})
