@@ -188,7 +188,7 @@ def plate_key(plate: Column) -> Column:
     return F.lower(F.regexp_replace(plate, r"\s+", ""))
 
 
-def add_cars(cars: DataFrame, new_cars: DataFrame, as_of: dt.datetime) -> DataFrame:
+def add_cars(cars: DataFrame, new_cars: DataFrame) -> DataFrame:
     """Decision per submitted car: accepted, or refused for a registered or repeated plate.
 
     ``new_cars`` has seq and car columns.  Returns seq, plate, accepted and reason.
@@ -204,7 +204,7 @@ def add_cars(cars: DataFrame, new_cars: DataFrame, as_of: dt.datetime) -> DataFr
 
 def accepted_cars(cars: DataFrame, new_cars: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The next cars snapshot with the accepted submissions inserted as available."""
-    decisions = add_cars(cars, new_cars, as_of).where("accepted").select("seq")
+    decisions = add_cars(cars, new_cars).where("accepted").select("seq")
     rows = new_cars.join(decisions, "seq", "left_semi").drop("status").withColumn("status", F.lit("available"))
     return append_rows("cars", cars, rows, as_of)
 

@@ -1,4 +1,7 @@
-"""Cascades leave no orphans; snapshots publish whole; status steps free cars."""
+"""Cascades leave no orphans; snapshots publish whole; status steps free cars.
+
+Rows built in these tests are made up for them.
+"""
 
 import datetime as dt
 import os
@@ -103,3 +106,17 @@ def test_stamp_updates(spark):
     targeted = spark.createDataFrame([(3,)], "id long")
     got = {r.id: r.updated_at for r in changes.stamp_updates(old, new, AS_OF, targeted).collect()}
     assert got == {1: AS_OF, 2: None, 3: AS_OF, 4: AS_OF}
+
+
+def test_accepted_cars_refuse_plates(spark):
+    from decimal import Decimal
+
+    cars = frame(spark, "cars", [{"id": 5, "brand": "A", "model": "B", "plate": "B 1234 CD", "status": "rented"}])
+    fresh = spark.createDataFrame(
+        [(1, "Honda", "Brio", "b1234cd", Decimal("250000")), (2, "Honda", "Jazz", "D 77 XY", Decimal("300000")),
+         (3, "Honda", "City", "d  77 xy", Decimal("350000")), (4, "Honda", "HRV", None, Decimal("400000"))],
+        "seq long, brand string, model string, plate string, daily_rate decimal(10,2)")
+    decisions = {r.seq: r.reason for r in changes.add_cars(cars, fresh).collect()}
+    assert decisions == {1: "plate_registered", 2: None, 3: "plate_repeated", 4: "missing_plate"}
+    out = {r.id: r for r in changes.accepted_cars(cars, fresh, AS_OF).collect()}
+    assert sorted(out) == [5, 7] and out[7].status == "available" and out[7].transmission == "automatic"

@@ -1,4 +1,7 @@
-"""Boundary cases of the nightly close, availability, searches, ranking and estimates."""
+"""Boundary cases of the nightly close, availability, searches, ranking and estimates.
+
+Rows built in these tests are made up for them.
+"""
 
 import datetime as dt
 import random

@@ -1,4 +1,7 @@
-"""Payment folds equal applying events one at a time, and splitting a batch changes nothing."""
+"""Payment folds equal applying events one at a time, and splitting a batch changes nothing.
+
+The gateway events here are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal
