@@ -56,7 +56,8 @@ def commit_batch(df: DataFrame, out: str, batch_id: int) -> None:
     spark = df.sparkSession
     if path_exists(spark, f"{out}/_commits/batch_id={batch_id}"):
         return
-    attempt = uuid.uuid4().hex
+    # A leading letter keeps partition discovery from reading the name as a number.
+    attempt = f"a{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{out}/data/batch_id={batch_id}/attempt={attempt}")
     spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("errorifexists").parquet(
         f"{out}/_commits/batch_id={batch_id}/attempt={attempt}"
