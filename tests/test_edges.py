@@ -159,3 +159,26 @@ def test_payment_latency_close_to_exact(spark, data_dir):
         for q, est in ((0.5, g.median_minutes), (0.9, g.p90_minutes)):
             rank = np.searchsorted(values, est, side="right")
             assert abs(rank / len(values) - q) <= 1.0 / len(values) + 0.001
+
+
+def test_paging_helpers(spark):
+    df = spark.createDataFrame([(i, i % 7) for i in range(1, 24)], "id long, v long")
+    counts = search.page_counts(df).first()
+    assert (counts.total, counts.pages) == (23, 3)
+    page = [r.id for r in search.paginate(df, [F.col("v").desc(), F.col("id").asc()], 3).collect()]
+    ordered = sorted(range(1, 24), key=lambda i: (-(i % 7), i))
+    assert page == ordered[20:30]
+    assert search.paginate(df, [F.col("id").asc()], 4).count() == 0
+
+
+def test_lookup_by_key_and_rate_cleansing(spark):
+    from fleetlake.operators.joins import lookup_by_key
+    from fleetlake.operators.quality import cleanse_rate
+
+    users = frame(spark, "users", [{"id": 1, "email": "Ana@X.id", "name": "Ana"}, {"id": 2, "email": "b@y.id"}])
+    keys = spark.createDataFrame([("ana@x.id",), ("ana@x.id",), ("nobody@z.id",)], "email string")
+    got = {r.email: (r.found, r.row_id) for r in lookup_by_key(users, keys, "email", ignore_case=True).collect()}
+    assert got == {"ana@x.id": (True, 1), "nobody@z.id": (False, None)}
+    rates = spark.createDataFrame([("Rp 350.000",), ("350,000",), ("abc",), (None,)], "t string")
+    assert [r.r for r in rates.select(cleanse_rate(F.col("t")).alias("r")).collect()] == [
+        Decimal("350000.00"), Decimal("350000.00"), None, None]
