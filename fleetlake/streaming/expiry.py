@@ -2,11 +2,12 @@
 
 Two facts arrive as streams: a pending booking's creation (event time =
 ``created_at + 24h``, the moment it would expire) and each deciding gateway
-notification (event time = ``received_at``).  Per booking,
+notification (event time = ``received_at``).  For every booking,
 ``applyInPandasWithState`` keeps the expiry time and the earliest deciding
-notification, and sets an event-time timer at the expiry.  When the watermark
-(the latest ``received_at`` minus ``delay``) reaches it, the booking is emitted
-once if nothing decided it in time.  The watermark is defined on the
+notification; bookings are grouped into buckets by a hash of their id, and each
+bucket has one event-time timer at its earliest pending expiry.  When the
+watermark (the latest ``received_at`` minus ``delay``) reaches a booking's
+expiry, the booking is emitted once if nothing decided it in time.  The watermark is defined on the
 notification side only, so it follows arrival time as documented.
 Creations already behind the watermark are left to the nightly close.
 """
@@ -17,6 +18,7 @@ import datetime as dt
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -37,43 +39,79 @@ UNPAID_EXPIRY = dt.timedelta(hours=24)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = "id long, code string, expires_ms long"
-STATE_SCHEMA = "code string, expires_ms long, first_decided_ms long"
+STATE_SCHEMA = "ids array<long>, codes array<string>, expires array<long>, decided array<long>"
 _NONE = -1
+_DAY_MS = int(UNPAID_EXPIRY.total_seconds() * 1000)
+BUCKETS_PER_PARTITION = 8
+
+
+def _merge(ids, codes, expires, decided, pdf: pd.DataFrame):
+    """Adds one chunk of facts to a bucket's entries: creation sets code and expiry, decisions keep the earliest."""
+    new = pd.DataFrame({
+        "id": pdf["booking_id"].to_numpy(dtype="int64"),
+        "code": pdf["code"].to_numpy(dtype=object),
+        "expires": np.where(pdf["kind"].to_numpy() == "created", pdf["event_ms"].to_numpy(dtype="int64"), _NONE),
+        "decided": np.where(pdf["kind"].to_numpy() == "decided", pdf["event_ms"].to_numpy(dtype="int64"), _NONE),
+    })
+    old = pd.DataFrame({"id": ids, "code": codes, "expires": expires, "decided": decided})
+    both = pd.concat([old, new], ignore_index=True)
+    both["decided"] = both["decided"].where(both["decided"] != _NONE, np.iinfo("int64").max)
+    merged = both.groupby("id", sort=False).agg(code=("code", "first"), expires=("expires", "max"),
+                                                decided=("decided", "min")).reset_index()
+    merged["decided"] = merged["decided"].where(merged["decided"] != np.iinfo("int64").max, _NONE)
+    return (merged["id"].to_numpy(dtype="int64"), merged["code"].to_numpy(dtype=object),
+            merged["expires"].to_numpy(dtype="int64"), merged["decided"].to_numpy(dtype="int64"))
 
 
 def _timers(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (booking_id,) = key
-    if state.hasTimedOut:
-        code, expires_ms, decided_ms = state.get
-        state.remove()
-        if expires_ms != _NONE and (decided_ms == _NONE or decided_ms > expires_ms):
-            yield pd.DataFrame({"id": [booking_id], "code": [code], "expires_ms": [expires_ms]})
-        return
-    code, expires_ms, decided_ms = state.get if state.exists else (None, _NONE, _NONE)
-    for pdf in rows:
-        created = pdf["kind"].to_numpy() == "created"
-        event_ms = pdf["event_ms"].to_numpy()
-        if created.any():
-            i = int(created.argmax())
-            code = pdf["code"].iat[i]
-            expires_ms = int(event_ms[i])
-        if not created.all():
-            first = int(event_ms[~created].min())
-            decided_ms = first if decided_ms == _NONE else min(decided_ms, first)
-    state.update((code, expires_ms, decided_ms))
+    """Expiry timers of one bucket of bookings.
+
+    Entries are (booking id, code, expiry ms, earliest deciding ms).  Whenever the
+    watermark has reached an entry's expiry it is settled: emitted if nothing
+    decided it by then, dropped either way.  Entries holding only a decision are
+    dropped a day after it.  The bucket's timer is its earliest remaining deadline.
+    """
+    if state.exists:
+        ids, codes, expires, decided = (np.array(v) for v in state.get)
+        ids, expires, decided = ids.astype("int64"), expires.astype("int64"), decided.astype("int64")
+        codes = codes.astype(object)
+    else:
+        ids = np.empty(0, "int64")
+        codes = np.empty(0, object)
+        expires = np.empty(0, "int64")
+        decided = np.empty(0, "int64")
+    if not state.hasTimedOut:
+        for pdf in rows:
+            if len(pdf):
+                ids, codes, expires, decided = _merge(ids, codes, expires, decided, pdf)
     watermark = state.getCurrentWatermarkMs()
-    due = expires_ms if expires_ms != _NONE else decided_ms + int(UNPAID_EXPIRY.total_seconds() * 1000)
-    # The timer fires once the watermark passes its timestamp, i.e. when watermark >= due.
-    state.setTimeoutTimestamp(max(due - 1, watermark))
-    return
-    yield
+    has_expiry = expires != _NONE
+    due = has_expiry & (expires <= watermark)
+    expired = due & ((decided == _NONE) | (decided > expires))
+    out = pd.DataFrame({"id": ids[expired], "code": codes[expired], "expires_ms": expires[expired]})
+    stale = ~has_expiry & (decided + _DAY_MS <= watermark)
+    keep = ~(due | stale)
+    if keep.any():
+        ids, codes, expires, decided = ids[keep], codes[keep], expires[keep], decided[keep]
+        deadlines = np.where(expires != _NONE, expires, decided + _DAY_MS)
+        state.update((ids.tolist(), codes.tolist(), expires.tolist(), decided.tolist()))
+        # The timer fires once the watermark passes its timestamp, i.e. when watermark >= deadline.
+        state.setTimeoutTimestamp(max(int(deadlines.min()) - 1, watermark))
+    elif state.exists:
+        state.remove()
+    if len(out):
+        yield out
 
 
 def stream_payment_expiry(bookings_stream: DataFrame, feed: DataFrame, bookings: DataFrame, out: str,
-                          checkpoint: str, delay: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+                          checkpoint: str, delay: str = "1 hour", available_now: bool = True,
+                          buckets: int | None = None) -> StreamingQuery:
     """Writes one row per expired booking (id, code, expires_at) to the Parquet sink ``out``.
 
     The watermark is taken over every feed row's ``received_at``, usable or not.
+    Timers are kept per bucket of bookings (``buckets`` groups, by default 8 per
+    shuffle partition), so each Python call settles many bookings at once while
+    a bucket holds only its share of the open bookings.
     """
     created = bookings_stream.where(
         (F.col("payment_status") == "pending") & F.col("created_at").isNotNull()
@@ -97,7 +135,11 @@ def stream_payment_expiry(bookings_stream: DataFrame, feed: DataFrame, bookings:
     clock = deciding.unionByName(ticks).withWatermark("event_time", delay)
     clock = clock.where(F.col("booking_id").isNotNull() | F.col("event_time").isNull())
     facts = clock.unionByName(created).withColumn("event_ms", F.unix_millis("event_time"))
-    expired = facts.groupBy("booking_id").applyInPandasWithState(
+    if buckets is None:
+        partitions = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = partitions * BUCKETS_PER_PARTITION
+    facts = facts.withColumn("bucket", F.pmod(F.xxhash64("booking_id"), F.lit(buckets)))
+    expired = facts.groupBy("bucket").applyInPandasWithState(
         _timers, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     expired = expired.select("id", "code", F.timestamp_millis("expires_ms").cast(TS).alias("expires_at"))

@@ -107,10 +107,14 @@ def test_expiry_stream(spark, split_feed, scratch, data_dir):
     root, folder = split_feed
     t = Tables(spark, root)
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    _publish(spark, folder, 5)
-    bookings_stream = feed.read_stream(spark, root, t.bookings.schema, "bookings.parquet")
-    expiry.stream_payment_expiry(bookings_stream, feed.read_feed(spark, f"{folder}/feed", max_files_per_trigger=1),
-                                 t.bookings, out, ck)
+    _publish(spark, folder, 3)
+    for _ in range(2):
+        # The second run restarts from the checkpoint after two more files arrive.
+        bookings_stream = feed.read_stream(spark, root, t.bookings.schema, "bookings.parquet")
+        expiry.stream_payment_expiry(bookings_stream,
+                                     feed.read_feed(spark, f"{folder}/feed", max_files_per_trigger=1),
+                                     t.bookings, out, ck, buckets=7)
+        _publish(spark, folder, 5)
     from oracle import compare, duck
 
     sql = expiry.STREAM_PAYMENT_EXPIRY_SQL.replace("{events}", notifications.INGEST_NOTIFICATIONS_SQL).replace(
