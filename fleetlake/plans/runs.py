@@ -163,3 +163,22 @@ def run_ingest(spark: SparkSession, root: str, out_root: str) -> str:
         "gateway_logs": logs, "events": notifications.ingest_notifications(t.notifications),
         "rejected_notifications": notifications.rejected_notifications(t.notifications),
     }), out_root)
+
+
+def run_backfill_payments(spark: SparkSession, root: str, out_root: str, entries: DataFrame,
+                          as_of: dt.datetime) -> str:
+    """Ledger entries (booking_id, transaction_id, status) the ledger lacks are added; existing ones re-stamped.
+
+    New ids are the ledger's largest id plus the entry's rank by (booking_id,
+    transaction_id), numbered without a single-task window.
+    """
+    from fleetlake.operators.ranking import number_rows
+
+    t = Tables(spark, root)
+    fresh = payments.backfill_payments(entries, t.bookings, t.payments, as_of)
+    base = t.payments.agg(F.coalesce(F.max("id"), F.lit(0)))
+    numbered = number_rows(fresh, [], [F.col("booking_id").asc(), F.col("transaction_id").asc_nulls_first()], "_n")
+    added = numbered.withColumn("id", base.scalar() + F.col("_n")).drop("_n").withColumn(
+        "updated_at", F.col("created_at"))
+    ledger = payments.restamp_existing(entries, t.payments, as_of).unionByName(added, allowMissingColumns=True)
+    return storage.write_snapshot(_complete(t, {"payments": ledger}), out_root)

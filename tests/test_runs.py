@@ -78,3 +78,19 @@ def test_ingest_run_appends_once(spark, data_dir, scratch):
     assert logs1.count() > before
     second = runs.run_ingest(spark, first, f"{scratch}/snaps")
     assert spark.read.parquet(f"{second}/gateway_logs.parquet").count() == logs1.count()
+
+
+def test_backfill_run_adds_and_restamps(spark, data_dir, scratch):
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    entries = t.bookings.where("gateway_transaction_id IS NOT NULL").select(
+        F.col("id").alias("booking_id"), F.col("gateway_transaction_id").alias("transaction_id"),
+        F.when(F.col("payment_status") == "paid", "success").otherwise("pending").alias("status"))
+    folder = runs.run_backfill_payments(spark, f"{data_dir}/sf0.01", f"{scratch}/snaps", entries, AS_OF)
+    ledger = spark.read.parquet(f"{folder}/payments.parquet")
+    assert ledger.select("id").distinct().count() == ledger.count()
+    added = ledger.join(t.payments.select("id"), "id", "left_anti")
+    assert added.count() > 0
+    assert added.where(F.col("created_at") != F.lit(AS_OF)).count() == 0
+    pairs = ledger.groupBy("booking_id", "transaction_id").count().where("count > 1")
+    before = t.payments.groupBy("booking_id", "transaction_id").count().where("count > 1")
+    assert pairs.count() == before.count()
