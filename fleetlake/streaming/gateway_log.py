@@ -25,7 +25,7 @@ def _bucket(seq):
     return F.shiftright(seq, SEQ_BUCKET_BITS)
 
 
-def _append_new(batch: DataFrame, path: str, batch_id: int, key: str = "seq") -> DataFrame:
+def _append_new(batch: DataFrame, path: str, batch_id: int, buckets: list[int], key: str = "seq") -> DataFrame:
     """Appends the rows of ``batch`` whose key is not stored under ``path``; returns this batch's rows.
 
     Rows carry the micro-batch id, so a replayed batch reads back what its
@@ -33,7 +33,6 @@ def _append_new(batch: DataFrame, path: str, batch_id: int, key: str = "seq") ->
     """
     spark = batch.sparkSession
     batch = batch.withColumn("seq_bucket", _bucket(F.col(key))).withColumn("batch_id", F.lit(batch_id))
-    buckets = [r[0] for r in batch.select("seq_bucket").distinct().collect()]
     stored = read_or_empty(spark, path, batch.schema)
     if buckets:
         stored = stored.where(F.col("seq_bucket").isin(buckets))
@@ -51,15 +50,17 @@ def stream_gateway_log(feed: DataFrame, bookings: DataFrame, gateway_logs: DataF
     handled = F.col("transaction_status").isin(*OK_STATUSES, *WAIT_STATUSES, *BAD_STATUSES)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["seq"]).persist()
-        events = feed_io.parse_notifications(batch, dedupe=False)
-        fresh = _append_new(events, f"{out}/events", batch_id)
-        _append_new(feed_io.rejected_notifications(batch, dedupe=False), f"{out}/rejects", batch_id)
+        # Parsed once per micro-batch; events, rejects and their seq buckets all read this copy.
+        classified = feed_io.classify_notifications(batch, dedupe=True).persist()
+        buckets = [r[0] for r in classified.select(_bucket(F.col("seq"))).distinct().collect()]
+        events = feed_io.usable(classified)
+        fresh = _append_new(events, f"{out}/events", batch_id, buckets)
+        _append_new(feed_io.rejected(classified), f"{out}/rejects", batch_id, buckets)
         applied = match_bookings(fresh, bookings).where(handled).select(*events.columns)
         logged = read_or_empty(batch.sparkSession, f"{out}/gateway_logs", GATEWAY_LOGS)
         new_logs = feed_io.append_gateway_log(gateway_logs.unionByName(logged), applied)
         new_logs.write.mode("append").parquet(f"{out}/gateway_logs")
-        batch.unpersist()
+        classified.unpersist()
 
     return run(feed.writeStream.foreachBatch(process), checkpoint, available_now)
 
