@@ -24,3 +24,22 @@ def test_filters_reach_the_scan(spark, data_dir):
     plan = jobs.monthly_revenue(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(booked_at), GreaterThanOrEqual(booked_at" in plan
     assert "ReadSchema: struct<booked_at:timestamp_ntz,total:decimal(10,2),payment_status:string>" in plan
+
+
+BOUNDED_BELOW = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "TakeOrderedAndProject", "GlobalLimit",
+                 "LocalLimit", "CollectLimit")
+
+
+def _operator(line: str) -> str:
+    return line.strip().lstrip(":+- ").strip()
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_single_partition_only_over_bounded_input(spark, data_dir, name):
+    """A move to one partition only ever takes an aggregate or a limit's output, never a fact table."""
+    job, _ = ORACLE_CASES[name]
+    lines = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString().split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = _operator(lines[i + 1])
+            assert below.startswith(BOUNDED_BELOW), f"{name}: single partition over {below[:80]}"
