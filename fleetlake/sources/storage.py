@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 import uuid
 
@@ -19,21 +20,25 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 PUBLISHED = "_published"
 
 
+_own_dirs: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``).
 
     Only a local session without the setting gets a folder of its own under the
-    system temporary folder; on a cluster the setting is required.
+    system temporary folder, the same one for the whole application; on a
+    cluster the setting is required.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="fleetlake-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-        return path
-    raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+    context = spark.sparkContext
+    if not re.match(r"local(\[|$)", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+    if context.applicationId not in _own_dirs:
+        _own_dirs[context.applicationId] = tempfile.mkdtemp(prefix="fleetlake-")
+    return _own_dirs[context.applicationId]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -58,6 +63,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared folder and read back.
+
+    Later stages read the table instead of recomputing ``df``, also after an
+    executor is lost.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_snapshot_id() -> str:
     """A snapshot name that sorts by creation time and never repeats."""
     return f"snapshot-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
