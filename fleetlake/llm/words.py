@@ -71,7 +71,8 @@ SPACED = byte_class((0x20, 0x20), (0x09, 0x0D))
 #: Words are runs of ASCII letters, digits and non-ASCII characters.
 ALPHANUMERIC = byte_class((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
-_VALUES = mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_ODD))[lower_ascii()]
+_EXACT = mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_ODD))
+_FOLDED = _EXACT[lower_ascii()]
 _BASE = 0xD6E8FEB86659FD93
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -108,10 +109,10 @@ def words(part: Slice, is_word: np.ndarray) -> Words:
     return Words(starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, part.offsets))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans, A-Z taken as a-z."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """64-bit hashes of byte spans; with ``fold``, A-Z are taken as a-z."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * _power("up", len(data)), out=sums[1:])
+    np.cumsum((_FOLDED if fold else _EXACT)[data] * _power("up", len(data)), out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * _power("down", len(data) + 1)[starts])
 
 
