@@ -6,17 +6,11 @@ shingle are spread over the registers, so that signatures vary less than with
 independent hashes. Ranks are visited level by level, and a document stops as
 soon as all its registers hold less than the next level can bring.
 
-Four registers make a band. Documents that agree in a band are candidates:
-
-1. Equal sets are one node from the start, so exact copies cost nothing more.
-2. In every bucket all nodes are compared with its smallest node.
-3. Nodes that are still apart from the smallest node's component are compared
-   with all nodes of the bucket that are in another component.
-
-No candidate pair is left out, but pairs inside one component need no decision,
-so a large group of copies isn't expanded into pairs. One bit of each register
-estimates the similarity first; pairs six standard deviations below the limit
-are passed over. All others are decided on the full sets.
+Four registers make a band, and documents that agree in a band are candidates.
+Equal sets are one node from the start, so exact copies cost nothing more. One
+bit of each register estimates the similarity first; pairs six standard
+deviations below the limit are passed over. All others are decided on the full
+sets, unless other links already join them.
 """
 
 from __future__ import annotations
@@ -30,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm import carry
 from fleetlake.llm import words as W
-from fleetlake.llm.components import components
+from fleetlake.llm.components import bucket_groups
 from fleetlake.sources import storage
 
 SHINGLE = 5
@@ -151,13 +145,6 @@ def _alike(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ <= MOST_BITS)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs of (node, root) whose full shingle sets are that similar."""
-    a, b = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(t)) for k, t in (("node", "a_text"), ("root", "b_text")))
-    return pairs.join(a, "node").join(b, "root").select("node", "root", "a_text", "b_text").mapInArrow(
-        _similar(percent), "node bigint, root bigint")
-
-
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Per document its set size, its component and whether it is the component's first document.
 
@@ -174,33 +161,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     key = ["set_a", "set_b", "n_shingles"]
     nodes = members.groupBy(*key).agg(F.min("doc_id").alias("node"))
     leaders = members.join(nodes.select(F.col("node").alias("doc_id"), *key), ["doc_id", *key], "left_semi").dropDuplicates(["doc_id", *key])
-    bucketed = leaders.select(F.col("doc_id").alias("node"), "n_shingles", "bits_a", "bits_b", F.explode("bands").alias("band"))
-    shared = bucketed.groupBy("band").agg(F.min("node").alias("root"), F.max("node").alias("last")).where("root < last")
-    shared = storage.stored(shared.select("band", "root"), "buckets")
-    buckets = storage.stored(bucketed.join(shared, "band"), "buckets")
-    texts = storage.stored(docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
-
-    roots = buckets.where("node = root").select("root", "n_shingles", "bits_a", "bits_b").distinct()
-    pairs = buckets.where("node > root").select("node", "root", "n_shingles", "bits_a", "bits_b").distinct()
-    pairs = pairs.alias("a").join(roots.alias("b"), (F.col("a.root") == F.col("b.root")) & _alike("a", "b", percent))
-    links = storage.stored(_confirmed(pairs.select("a.node", "a.root").distinct(), texts, percent), "links")
-    found = components(links)
-
-    part = F.coalesce(F.col("component"), F.col("node"))
-    parts = found.select("node", F.col("root").alias("component"))
-    placed = buckets.join(parts, "node", "left").select(*buckets.columns, part.alias("component"))
-    placed = placed.join(parts.select(F.col("node").alias("root"), F.col("component").alias("home")), "root", "left")
-    placed = placed.withColumn("home", F.coalesce("home", "root"))
-    apart = placed.where("component != home")
-    others = storage.stored(placed.join(apart.select("band"), "band", "left_semi"), "buckets")
-    rest = others.where("component != home").alias("a").join(
-        others.where("node != root").alias("b"),
-        (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component")) & _alike("a", "b", percent))
-    rest = rest.select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("root")).distinct()
-    more = storage.stored(_confirmed(rest, texts, percent), "links")
-    if not more.isEmpty():
-        found = components(found.unionAll(more))
-
+    bucketed = leaders.select(F.col("doc_id").alias("node"), "n_shingles", "bits_a", "bits_b", F.explode("bands").alias("bucket"))
+    texts_of = lambda nodes: docs.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")
+    found = bucket_groups(bucketed, lambda a, b: _alike(a, b, percent), texts_of,
+                          lambda pairs: pairs.mapInArrow(_similar(percent), "node bigint, root bigint"))
     groups = nodes.join(found, "node", "left").select(*key, F.coalesce("root", "node").alias("component_id"))
     groups = storage.stored(groups, "groups")
     rows = sketch.select("doc_id", *key).join(groups, key, "left")

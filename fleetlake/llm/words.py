@@ -109,11 +109,16 @@ def words(part: Slice, is_word: np.ndarray) -> Words:
     return Words(starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, part.offsets))
 
 
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of stretches of an array of 64-bit values."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power("up", len(values)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _power("down", len(values) + 1)[starts])
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
     """64-bit hashes of byte spans; with ``fold``, A-Z are taken as a-z."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED if fold else _EXACT)[data] * _power("up", len(data)), out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _power("down", len(data) + 1)[starts])
+    return sequence_hashes((_FOLDED if fold else _EXACT)[data], starts, ends)
 
 
 def run_hashes(hashes: np.ndarray, count: int) -> np.ndarray:
