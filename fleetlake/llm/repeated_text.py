@@ -7,15 +7,14 @@ the end are exactly the repeated windows:
 
 1. The first digit of a suffix is the 32-byte string with the smallest hash
    within its window. Neighbouring suffixes mostly share it and travel as one
-   row, a run: about one row for 185 bytes. A run whose digit nobody else has
-   is out.
-2. The second digit is everything that the windows of a run cover. Runs that
-   agree in it are repeated as a whole. One of them stands for all others.
-3. Where runs agree in the first digit but not in the second, the third digit is
-   each single window.
-
-Digits are compared by 64-bit hashes, and a window counts as equal only if its
-first and last digit both agree.
+   row, a run: about one row for 185 bytes.
+2. Runs that still have company are cut into short runs of sixteen suffixes. Their
+   digit is what all windows of the short run have in common.
+3. What is left then goes on as single windows.
+
+A run also carries the hash of everything that its windows cover. Runs of a group
+that agree in it are repeated as a whole, need no further digit, and are
+represented by one of them where others in the group differ.
 """
 
 from __future__ import annotations
@@ -33,7 +32,12 @@ from fleetlake.sources import storage
 LENGTH = 400
 DIGIT = 32
 
+#: Suffixes in a short run.
+SHORT = 16
+
 _KEY = ["doc", "mark"]
+_RUN = ["first", "last", "at", "digit"]
+RUNS = "doc bigint, mark int, first bigint, last bigint, at bigint, digit bigint, part bigint, whole bigint"
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -48,10 +52,10 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(part: W.Slice, length: int) -> tuple[np.ndarray, ...]:
-    """Row, first and last start, first digit and covered string of every run of suffixes."""
+    """Row, first and last start, place of the first digit, the digit and the covered string of every run of suffixes."""
     sizes = np.diff(part.offsets)
     if len(part.data) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     places = np.arange(len(part.data) - DIGIT + 1)
     grams = W.span_hashes(part.data, places, places + DIGIT, fold=False)
     top = np.uint64(32)
@@ -60,52 +64,66 @@ def runs(part: W.Slice, length: int) -> tuple[np.ndarray, ...]:
     whole = np.arange(len(at)) + length <= part.offsets[1:][row]
     starts = np.flatnonzero(whole)
     if not len(starts):
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     new = np.ones(len(starts), bool)
     new[1:] = (np.diff(starts) > 1) | (np.diff(at[starts]) != 0) | (np.diff(row[starts]) != 0)
     first = starts[new]
     last = starts[np.append(np.flatnonzero(new)[1:], len(starts)) - 1]
     covered = W.span_hashes(part.data, first, last + length, fold=False) ^ (last - first).astype(np.uint64)
     base = part.offsets[row[first]]
-    return row[first], first - base, last - base, grams[at[first]].view(np.int64), covered.view(np.int64)
+    return row[first], first - base, last - base, at[first] - base, grams[at[first]].view(np.int64), covered.view(np.int64)
 
 
 def _runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.slices(batch.column("text")):
-                row, *columns = runs(part, length)
-                take = pa.array(row + part.first)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(take) for c in _KEY), *map(pa.array, columns)],
-                    [*_KEY, "first", "last", "digit", "covered"])
+                row, first, last, at, digit, whole = map(pa.array, runs(part, length))
+                keys = [batch.column(c).slice(part.first).take(row) for c in _KEY]
+                yield pa.RecordBatch.from_arrays([*keys, first, last, at, digit, digit, whole], [*_KEY, *_RUN, "part", "whole"])
 
     return run
 
 
-def _windows(length: int):
-    """Every single window of the runs listed beside a text."""
+def _shorter(length: int, size: int):
+    """Cuts the runs listed beside each text into runs of ``size`` suffixes, counted from the place of the first digit."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.slices(batch.column("text")):
-                open_ = batch.column("open").slice(part.first, part.last - part.first)
-                own = np.diff(open_.offsets.to_numpy())
-                spans = open_.flatten()
-                first, last, digit = (spans.field(k).to_numpy() for k in range(3))
-                row = np.repeat(np.arange(len(own)), own)
-                count = last - first + 1
-                start = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
-                row = np.repeat(row, count)
-                at = start + part.offsets[row]
-                take = pa.array(row + part.first)
+                listed = batch.column("open").slice(part.first, part.last - part.first)
+                own = np.diff(listed.offsets.to_numpy())
+                first, last, at, digit = (listed.flatten().field(k).to_numpy() for k in range(4))
+                low = (at - last) // size
+                count = (at - first) // size - low + 1
+                which = np.repeat(np.arange(len(first)), count)
+                block = np.arange(len(which)) - np.repeat(np.cumsum(count) - count - low, count)
+                row, at, digit = np.repeat(np.arange(len(own)), own)[which], at[which], digit[which]
+                end = at - block * size
+                start = end - size + 1
+                first, last = np.maximum(start, first[which]), np.minimum(end, last[which])
+                base = part.offsets[row]
+                common = W.span_hashes(part.data, base + end, base + start + length, fold=False)
+                whole = digit if size == 1 else W.span_hashes(part.data, base + first, base + last + length, fold=False).view(np.int64)
+                keys = [batch.column(c).slice(part.first).take(pa.array(row)) for c in _KEY]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(take) for c in _KEY), pa.array(start), pa.array(np.repeat(digit, count)),
-                     pa.array(W.span_hashes(part.data, at, at + length, fold=False).view(np.int64))],
-                    [*_KEY, "start", "digit", "window"])
+                    [*keys, *map(pa.array, (first, last, at, digit, common.view(np.int64), whole))], [*_KEY, *_RUN, "part", "whole"])
 
     return run
 
 
+def _sorted_out(found: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of the runs that are repeated as a whole, and by document the runs that need another digit."""
+    shared = found.groupBy("part").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
+    shared = storage.stored(shared.where("n > 1").select("part", (F.col("a") != F.col("b")).alias("mixed")), "digits")
+    alive = storage.stored(found.join(shared, "part"), "runs")
+    same = storage.stored(alive.where("mixed").groupBy("part", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct(*_KEY, *_RUN)).alias("one")), "digits")
+    again = alive.where("mixed").join(same.where("n > 1").select("part", "whole"), ["part", "whole"], "left_semi")
+    spans = alive.where("not mixed").select(*_KEY, "first", "last").unionAll(again.select(*_KEY, "first", "last"))
+    open_ = same.select("one.*").groupBy(*_KEY).agg(F.collect_list(F.struct(*_RUN)).alias("open"))
+    return spans.select(*_KEY, F.col("first").alias("start"), (F.col("last") + length).alias("end")), open_
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Joins overlapping spans and takes their bytes out of the text."""
     for batch in batches:
@@ -143,26 +161,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"))
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).alias("doc"), F.hash("doc_id", "text").alias("mark"))
     long_ = docs.where(F.octet_length("text") >= length).select(*_KEY, "text")
-    found = storage.stored(long_.mapInArrow(
-        _runs(length), "doc bigint, mark int, first bigint, last bigint, digit bigint, covered bigint"), "runs")
-
-    shared = found.groupBy("digit").agg(F.count("*").alias("n"), F.min("covered").alias("a"), F.max("covered").alias("b"))
-    shared = storage.stored(shared.where("n > 1").select("digit", (F.col("a") != F.col("b")).alias("mixed")), "digits")
-    alive = storage.stored(found.join(shared, "digit"), "runs")
-    same = alive.where("mixed").groupBy("digit", "covered").agg(
-        F.count("*").alias("n"), F.min(F.struct(*_KEY, "first", "last")).alias("one"))
-    same = storage.stored(same, "digits")
-    span = [F.col("first").alias("start"), (F.col("last") + length).alias("end")]
-    whole = alive.where("not mixed").select(*_KEY, *span).unionAll(
-        alive.where("mixed").join(same.where("n > 1").select("digit", "covered"), ["digit", "covered"], "left_semi").select(*_KEY, *span))
-
-    open_ = same.select("one.*", "digit").groupBy(*_KEY).agg(F.collect_list(F.struct("first", "last", "digit")).alias("open"))
-    windows = storage.stored(long_.join(open_, _KEY).select(*_KEY, "text", "open").mapInArrow(
-        _windows(length), "doc bigint, mark int, start bigint, digit bigint, window bigint"), "windows")
-    repeated = storage.stored(windows.groupBy("digit", "window").count().where("count > 1").select("digit", "window"), "windows")
-    single = windows.join(repeated, ["digit", "window"], "left_semi").select(*_KEY, "start", (F.col("start") + length).alias("end"))
-
-    spans = whole.unionAll(single).groupBy(*_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans, open_ = _sorted_out(storage.stored(long_.mapInArrow(_runs(length), RUNS), "runs"), length)
+    for size in (SHORT, 1):
+        shorter = long_.join(open_, _KEY).select(*_KEY, "text", "open").mapInArrow(_shorter(length, size), RUNS)
+        more, open_ = _sorted_out(storage.stored(shorter, "runs"), length)
+        spans = spans.unionAll(more)
+    spans = spans.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return docs.join(spans, _KEY, "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary")
 
