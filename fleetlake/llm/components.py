@@ -58,46 +58,57 @@ def components(edges: DataFrame) -> DataFrame:
 
 def bucket_groups(
     bucketed: DataFrame,
+    about: DataFrame,
     alike: Callable[[str, str], Column],
     texts_of: Callable[[DataFrame], DataFrame],
     similar: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Groups nodes linked by similar texts, where nodes that share a bucket are candidates.
 
-    ``bucketed`` has node, bucket and what ``alike`` reads: it says for the rows
-    aliased by two names whether their texts may be similar at all.
+    ``bucketed`` has node and bucket. ``about`` has for each node what ``alike``
+    reads: it says for the rows aliased by two names whether their texts may be
+    similar at all.
     ``texts_of`` gives node and text for a table of nodes, and ``similar`` keeps
     the pairs (node, root, a_text, b_text) that really are, as (node, root).
 
-    First every node of a bucket is compared with the bucket's smallest. Then
-    those that are still apart from that node's group are compared with all nodes
-    of the bucket in other groups. So no candidate pair is left undecided but
-    those already grouped, and a large group of copies isn't expanded into pairs.
+    First every node is compared with the smallest node of all its buckets. Nodes
+    that are still apart from the group of a bucket's smallest node are compared
+    with that node, and those that remain apart with all nodes of the bucket in
+    other groups. So no candidate pair is left undecided but those already
+    grouped, and a large group of copies isn't expanded into pairs.
     Returns (node, root) as ``components`` does.
     """
     shared = bucketed.groupBy("bucket").agg(F.min("node").alias("root"), F.max("node").alias("last")).where("root < last")
     shared = storage.stored(shared.select("bucket", "root"), "buckets")
     buckets = storage.stored(bucketed.join(shared, "bucket"), "buckets")
-    texts = storage.stored(texts_of(buckets.select("node").distinct()), "texts")
-    columns = [c for c in bucketed.columns if c != "bucket"]
+    buckets = storage.stored(buckets.join(about, "node"), "buckets")
+    texts = storage.stored(texts_of(buckets.select("node").distinct().hint("merge")), "texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(F.col("node").alias(k), F.col("text").alias(t)) for k, t in (("node", "a_text"), ("root", "b_text")))
-        return storage.stored(similar(pairs.join(a, "node").join(b, "root").select("node", "root", "a_text", "b_text")), "links")
-
-    roots = buckets.where("node = root").select(*columns).distinct()
-    pairs = buckets.where("node > root").select("root", *columns).distinct()
-    pairs = pairs.alias("a").join(roots.alias("b"), (F.col("a.root") == F.col("b.node")) & alike("a", "b"))
-    found = components(confirmed(pairs.select("a.node", "a.root").distinct()))
-
-    parts = found.select("node", F.col("root").alias("part"))
-    placed = buckets.join(parts, "node", "left").join(
-        parts.select(F.col("node").alias("root"), F.col("part").alias("home")), "root", "left")
-    placed = placed.withColumns({"part": F.coalesce("part", "node"), "home": F.coalesce("home", "root")})
-    apart = placed.where("part != home")
-    others = storage.stored(placed.join(apart.select("bucket"), "bucket", "left_semi"), "buckets")
+        return storage.stored(similar(pairs.join(a.hint("merge"), "node").join(b.hint("merge"), "root").select("node", "root", "a_text", "b_text")), "links")
+
+    def placed(found: DataFrame) -> DataFrame:
+        """Memberships with the group of the node and that of the bucket's smallest node."""
+        parts = found.select("node", F.col("root").alias("part"))
+        rows = buckets.join(parts, "node", "left").join(
+            parts.select(F.col("node").alias("root"), F.col("part").alias("home")), "root", "left")
+        return rows.withColumns({"part": F.coalesce("part", "node"), "home": F.coalesce("home", "root")})
+
+    def grown(found: DataFrame, links: DataFrame) -> DataFrame:
+        return found if links.isEmpty() else components(found.unionAll(links))
+
+    def with_roots(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.join(about, "node").alias("a").join(roots.alias("b"), (F.col("a.root") == F.col("b.node")) & alike("a", "b"))
+        return confirmed(pairs.select("a.node", "a.root"))
+
+    roots = storage.stored(buckets.where("node = root").select(*about.columns).distinct(), "buckets")
+    found = components(with_roots(buckets.groupBy("node").agg(F.min("root").alias("root")).where("node > root")))
+    found = grown(found, with_roots(placed(found).where("part != home").select("node", "root").distinct()))
+
+    others = placed(found)
+    others = storage.stored(others.join(others.where("part != home").select("bucket"), "bucket", "left_semi"), "buckets")
     rest = others.where("part != home").alias("a").join(
         others.where("node != root").alias("b"),
         (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.part") != F.col("b.part")) & alike("a", "b"))
-    more = confirmed(rest.select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("root")).distinct())
-    return found if more.isEmpty() else components(found.unionAll(more))
+    return grown(found, confirmed(rest.select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("root")).distinct()))

@@ -7,9 +7,9 @@ independent hashes. Ranks are visited level by level, and a document stops as
 soon as all its registers hold less than the next level can bring.
 
 Four registers make a band, and documents that agree in a band are candidates.
-Equal sets are one node from the start, so exact copies cost nothing more. One
-bit of each register estimates the similarity first; pairs six standard
-deviations below the limit are passed over. All others are decided on the full
+Equal sets are one node from the start, so exact copies cost nothing more. Four
+bits of each register estimate the similarity first; pairs five standard errors
+below the limit are passed over. All others are decided on the full
 sets, unless other links already join them.
 """
 
@@ -29,10 +29,10 @@ from fleetlake.sources import storage
 
 SHINGLE = 5
 REGISTERS, BAND = 128, 4
-#: Bits of two signatures' low register bits that may differ: 16 are expected at similarity 0.75.
-MOST_BITS = 38
+#: Bits kept of each register, to estimate similarities, and standard errors that an estimate may be too low.
+MARK, ERRORS = 4, 5
 
-SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bits_a bigint, bits_b bigint, bands array<bigint>"
+SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, marks array<bigint>, bands array<bigint>"
 
 
 def shingles(part: W.Slice, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -106,14 +106,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys = W.mixed(keys * np.uint64(0xD6E8FEB86659FD93) ^ bands[:, :, k])
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(v, dtype=np.uint64)])
                     for v in (values, W.mixed(values ^ np.uint64(0x94D049BB133111EB)))]
-            bits = np.packbits((W.mixed(signature) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+            half = (W.mixed(signature) & np.uint64(15)).astype(np.uint8)
+            marks = (half[:, ::2] | half[:, 1::2] << 4).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(part.first, part.last - part.first), pa.array(np.diff(rows)),
                  *(pa.array((s[rows[1:]] - s[rows[:-1]]).view(np.int64)) for s in sums),
-                 pa.array(bits[:, 0]), pa.array(bits[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(rows), dtype=np.int32) * keys.shape[1]),
-                                          pa.array(keys.ravel().view(np.int64)))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bits_a", "bits_b", "bands"])
+                 *(pa.ListArray.from_arrays(pa.array(np.arange(len(rows), dtype=np.int32) * v.shape[1]), pa.array(v.ravel().view(np.int64)))
+                   for v in (marks, keys))],
+                ["doc_id", "n_shingles", "set_a", "set_b", "marks", "bands"])
 
 
 def _similar(percent: int):
@@ -141,8 +141,14 @@ def _sets(part: W.Slice) -> list[np.ndarray]:
 def _alike(a: str, b: str, percent: int) -> Column:
     """Whether two sketches may belong to sets that similar: sizes allow it, and the estimate isn't far below."""
     sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
-    differ = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("bits_a", "bits_b"))
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ <= MOST_BITS)
+    differ = F.lit(0)
+    for k in range(REGISTERS * MARK // 64):
+        bits = F.col(f"{a}.m{k}").bitwiseXOR(F.col(f"{b}.m{k}"))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        differ += F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+    chance = (1 - percent / 100) * (1 - 0.5**MARK)
+    most = REGISTERS * chance + ERRORS * (REGISTERS * chance * (1 - chance)) ** 0.5
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ <= most)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -161,9 +167,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     key = ["set_a", "set_b", "n_shingles"]
     nodes = members.groupBy(*key).agg(F.min("doc_id").alias("node"))
     leaders = members.join(nodes.select(F.col("node").alias("doc_id"), *key), ["doc_id", *key], "left_semi").dropDuplicates(["doc_id", *key])
-    bucketed = leaders.select(F.col("doc_id").alias("node"), "n_shingles", "bits_a", "bits_b", F.explode("bands").alias("bucket"))
+    leaders = storage.stored(leaders.withColumnRenamed("doc_id", "node"), "sketches")
+    bucketed = leaders.select("node", F.explode("bands").alias("bucket"))
+    about = leaders.select("node", "n_shingles", *(F.get("marks", F.lit(k)).alias(f"m{k}") for k in range(REGISTERS * MARK // 64)))
     texts_of = lambda nodes: docs.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")
-    found = bucket_groups(bucketed, lambda a, b: _alike(a, b, percent), texts_of,
+    found = bucket_groups(bucketed, about, lambda a, b: _alike(a, b, percent), texts_of,
                           lambda pairs: pairs.mapInArrow(_similar(percent), "node bigint, root bigint"))
     groups = nodes.join(found, "node", "left").select(*key, F.coalesce("root", "node").alias("component_id"))
     groups = storage.stored(groups, "groups")

@@ -27,7 +27,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: Pieces that one task packs; each task leaves a few sequences partly filled.
 TASK_ROWS = 250_000
 #: Distinct words whose token ids a task keeps at hand.
-KNOWN = 400_000
+KNOWN = 1_500_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -52,7 +52,8 @@ class WordTokens:
     def encode(self, part: W.Slice) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice, and where each row's begin."""
         found = W.words(part, W.SPACED)
-        hashes = W.span_hashes(part.data, found.starts, found.ends, fold=False)
+        special = b"<|" in part.data.tobytes()  # special tokens are the only ones that case matters to
+        hashes = W.span_hashes(part.data, found.starts, found.ends, fold=not special)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.index) > KNOWN:
             self.clear()
