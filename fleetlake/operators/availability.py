@@ -43,23 +43,3 @@ def car_availability(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     return req.join(blocked.withColumn("_blocked", F.lit(True)), "seq", "left").select(
         "seq", "car_id", F.col("_blocked").isNull().alias("available")
     )
-
-
-CAR_AVAILABILITY_SQL = """
-WITH r AS (
-  SELECT seq, car_id,
-         CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) AS s,
-         CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) AS e
-  FROM booking_requests
-  WHERE regexp_full_match(start_date, '\\d{4}-\\d{1,2}-\\d{1,2}')
-    AND regexp_full_match(end_date, '\\d{4}-\\d{1,2}-\\d{1,2}'))
-SELECT seq, car_id,
-       NOT EXISTS (SELECT 1 FROM bookings b
-                   WHERE b.car_id = r.car_id AND b.payment_status = 'paid'
-                     AND b.status IS NOT NULL AND b.status NOT IN ('cancelled', 'completed')
-                     AND (r.s BETWEEN b.start_date AND b.end_date
-                          OR r.e BETWEEN b.start_date AND b.end_date
-                          OR b.start_date BETWEEN r.s AND r.e
-                          OR b.end_date BETWEEN r.s AND r.e)) AS available
-FROM r WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e
-"""

@@ -42,7 +42,7 @@ def number_rows(
         "__nr_pos", F.monotonically_increasing_id()
     )
     ensure_checkpoint_dir(df.sparkSession)
-    tagged = tagged.checkpoint(eager=False)
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("__nr_part", *keys).agg(
         F.min("__nr_pos").alias("__nr_first"), F.count(F.lit(1)).alias("__nr_n")
     )
@@ -52,7 +52,11 @@ def number_rows(
     counts = counts.withColumn("__nr_before", F.coalesce(F.sum("__nr_n").over(before), F.lit(0)))
     if group_size:
         counts = counts.withColumn("__nr_size", F.sum("__nr_n").over(Window.partitionBy(*key_cols)))
-    joined = tagged.join(counts, on=["__nr_part", *keys], how="inner")
+    same = F.col("__nr_part") == F.col("__nr_in")
+    for k in keys:
+        counts = counts.withColumnRenamed(k, f"__nr_key_{k}")
+        same = same & F.col(k).eqNullSafe(F.col(f"__nr_key_{k}"))
+    joined = tagged.join(counts.withColumnRenamed("__nr_part", "__nr_in"), same).drop("__nr_in", *(f"__nr_key_{k}" for k in keys))
     out = joined.withColumn(
         name, (F.col("__nr_pos") - F.col("__nr_first") + F.col("__nr_before") + 1).cast("int")
     )

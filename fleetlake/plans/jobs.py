@@ -206,19 +206,14 @@ def payment_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 # --- searches and lists -------------------------------------------------------
 
-CATALOG_FILTERS = dict(car_type="suv", min_rate=300000, max_rate=1000000, transmission=None, min_seats=5, search="ra")
-BOOKING_FILTERS = dict(status=None, payment_status="paid", start=dt.date(2024, 3, 1), end=dt.date(2024, 3, 31),
-                       search="ka")
-
-
 def catalog_search(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
     """Customer catalogue ranked cheapest first."""
-    return search.catalog_search(Tables(spark, root).cars, **(filters or CATALOG_FILTERS))
+    return search.catalog_search(Tables(spark, root).cars, **(filters or {}))
 
 
-def catalog_page(spark: SparkSession, root: str, page: int = 2, filters: dict | None = None) -> DataFrame:
+def catalog_page(spark: SparkSession, root: str, page: int = 1, filters: dict | None = None) -> DataFrame:
     """One catalogue page with match count, page count and the car types on offer."""
-    return search.catalog_page(Tables(spark, root).cars, page, **(filters or CATALOG_FILTERS))
+    return search.catalog_page(Tables(spark, root).cars, page, **(filters or {}))
 
 
 def catalog_sorted(spark: SparkSession, root: str, sort: str = "popular") -> DataFrame:
@@ -227,13 +222,13 @@ def catalog_sorted(spark: SparkSession, root: str, sort: str = "popular") -> Dat
     return search.catalog_sorted(t.cars, t.bookings, sort)
 
 
-def fleet_search(spark: SparkSession, root: str, status: str | None = "maintenance", text: str | None = "b 1") -> DataFrame:
+def fleet_search(spark: SparkSession, root: str, status: str | None = None, text: str | None = None) -> DataFrame:
     """All cars filtered by status and text, newest first."""
     return search.fleet_search(Tables(spark, root).cars, status, text)
 
 
-def user_search(spark: SparkSession, root: str, role: str | None = "customer", status: str | None = "active",
-                text: str | None = "sa") -> DataFrame:
+def user_search(spark: SparkSession, root: str, role: str | None = None, status: str | None = "active",
+                text: str | None = None) -> DataFrame:
     """Users filtered by role, status (active unless 'all') and text, newest first."""
     return search.user_search(Tables(spark, root).users, role, status, text)
 
@@ -241,17 +236,17 @@ def user_search(spark: SparkSession, root: str, role: str | None = "customer", s
 def booking_search(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
     """Administrators' booking list, newest first."""
     t = Tables(spark, root)
-    return search.booking_search(t.bookings, t.users, t.cars, **(filters or BOOKING_FILTERS))
+    return search.booking_search(t.bookings, t.users, t.cars, **(filters or {}))
 
 
-def booking_search_page(spark: SparkSession, root: str, page: int = 3, filters: dict | None = None) -> DataFrame:
+def booking_search_page(spark: SparkSession, root: str, page: int = 1, filters: dict | None = None) -> DataFrame:
     """One page of the administrators' booking list with match and page counts."""
     t = Tables(spark, root)
-    return search.booking_search_page(t.bookings, t.users, t.cars, page, **(filters or BOOKING_FILTERS))
+    return search.booking_search_page(t.bookings, t.users, t.cars, page, **(filters or {}))
 
 
 def customer_bookings(spark: SparkSession, root: str, user_id: int | None = None,
-                      payment_status: str | None = "pending") -> DataFrame:
+                      payment_status: str | None = None) -> DataFrame:
     """Booking history per customer with car details, newest first within each user."""
     t = Tables(spark, root)
     return search.customer_bookings(t.bookings, t.cars, user_id, payment_status)

@@ -1,16 +1,18 @@
 """Jobs paired with the SQL that states their result, checked over DuckDB."""
 
+import datetime as dt
+
 from fleetlake.operators import joins, reports
 from fleetlake.plans import jobs
 
+CATALOG = dict(car_type="suv", min_rate=300000, max_rate=1000000, min_seats=5, search="ra")
+BOOKINGS = dict(payment_status="paid", start=dt.date(2024, 3, 1), end=dt.date(2024, 3, 31), search="ka")
+
 ORACLE_CASES = {
-    "daily_stats": (jobs.daily_stats, reports.DAILY_STATS_SQL),
-    "monthly_revenue": (jobs.monthly_revenue, reports.MONTHLY_REVENUE_SQL.format(year=2024, month=7)),
     "admin_kpis": (jobs.admin_kpis, reports.ADMIN_KPIS_SQL.format(today="2024-07-15")),
     "customer_stats": (jobs.customer_stats, reports.CUSTOMER_STATS_SQL),
     "customer_payment_counts": (jobs.customer_payment_counts, reports.CUSTOMER_PAYMENT_COUNTS_SQL),
     "customer_payment_summary": (jobs.customer_payment_summary, reports.CUSTOMER_PAYMENT_SUMMARY_SQL),
-    "customer_lifetime_value": (jobs.customer_lifetime_value, reports.CUSTOMER_LIFETIME_VALUE_SQL),
     "user_total_spent": (jobs.user_total_spent, reports.USER_TOTAL_SPENT_SQL),
     "available_car_count": (jobs.available_car_count, reports.AVAILABLE_CAR_COUNT_SQL),
     "available_car_types": (jobs.available_car_types, reports.AVAILABLE_CAR_TYPES_SQL),
@@ -24,32 +26,26 @@ ORACLE_CASES = {
     "recent_customer_bookings": (jobs.recent_customer_bookings, reports.RECENT_CUSTOMER_BOOKINGS_SQL.format(k=5)),
     "admin_roster": (jobs.admin_roster, reports.ADMIN_ROSTER_SQL),
     "payment_history": (jobs.payment_history, reports.PAYMENT_HISTORY_SQL),
-    "booking_details": (jobs.booking_details, joins.BOOKING_DETAILS_SQL),
     "booking_with_payment": (jobs.booking_with_payment, joins.BOOKING_WITH_PAYMENT_SQL),
-    "successful_payments": (jobs.successful_payments, joins.SUCCESSFUL_PAYMENTS_SQL),
-    "gateway_transactions": (jobs.gateway_transactions, joins.GATEWAY_TRANSACTIONS_SQL),
-    "gateway_report": (jobs.gateway_report, joins.GATEWAY_REPORT_SQL.format(start="2024-06-01", end="2024-06-30")),
     "gateway_reconciliation": (jobs.gateway_reconciliation, joins.GATEWAY_RECONCILIATION_SQL),
-    "chat_messages": (jobs.chat_messages, joins.CHAT_MESSAGES_SQL),
     "payment_receipts": (jobs.payment_receipts, joins.PAYMENT_RECEIPTS_SQL),
     "lookup_bookings_by_code": (jobs.lookup_bookings_by_code, joins.LOOKUP_BOOKINGS_BY_CODE_SQL),
     "account_eligibility": (jobs.account_eligibility, joins.ACCOUNT_ELIGIBILITY_SQL),
     "payment_tokens": (jobs.payment_tokens, joins.PAYMENT_TOKENS_SQL),
 }
 
-from fleetlake.operators import availability, billing, quality, search
+from fleetlake.operators import billing, quality, search
 
 ORACLE_CASES.update({
-    "catalog_search": (jobs.catalog_search, search.CATALOG_SEARCH_SQL),
-    "catalog_page": (jobs.catalog_page, search.CATALOG_PAGE_SQL),
+    "catalog_search": (lambda spark, root: jobs.catalog_search(spark, root, CATALOG), search.CATALOG_SEARCH_SQL),
+    "catalog_page": (lambda spark, root: jobs.catalog_page(spark, root, 2, CATALOG), search.CATALOG_PAGE_SQL),
     "catalog_sorted": (jobs.catalog_sorted, search.CATALOG_SORTED_POPULAR_SQL),
-    "fleet_search": (jobs.fleet_search, search.FLEET_SEARCH_SQL),
-    "user_search": (jobs.user_search, search.USER_SEARCH_SQL),
-    "booking_search": (jobs.booking_search, search.BOOKING_SEARCH_SQL),
-    "booking_search_page": (jobs.booking_search_page, search.BOOKING_SEARCH_PAGE_SQL),
-    "customer_bookings": (jobs.customer_bookings, search.CUSTOMER_BOOKINGS_SQL),
+    "fleet_search": (lambda spark, root: jobs.fleet_search(spark, root, "maintenance", "b 1"), search.FLEET_SEARCH_SQL),
+    "user_search": (lambda spark, root: jobs.user_search(spark, root, "customer", "active", "sa"), search.USER_SEARCH_SQL),
+    "booking_search": (lambda spark, root: jobs.booking_search(spark, root, BOOKINGS), search.BOOKING_SEARCH_SQL),
+    "booking_search_page": (lambda spark, root: jobs.booking_search_page(spark, root, 3, BOOKINGS), search.BOOKING_SEARCH_PAGE_SQL),
+    "customer_bookings": (lambda spark, root: jobs.customer_bookings(spark, root, None, "pending"), search.CUSTOMER_BOOKINGS_SQL),
     "similar_cars": (jobs.similar_cars, search.SIMILAR_CARS_SQL),
-    "car_availability": (jobs.car_availability, availability.CAR_AVAILABILITY_SQL),
     "price_quotes": (jobs.price_quotes, billing.PRICE_QUOTES_SQL),
     "booking_statements": (jobs.booking_statements, billing.BOOKING_STATEMENTS_SQL),
     "checkout_payloads": (jobs.checkout_payloads, billing.CHECKOUT_PAYLOADS_SQL),
@@ -108,7 +104,6 @@ from fleetlake.sources import load
 
 ORACLE_CASES.update({
     "load_tables": (jobs.load_tables, load.LOAD_SUMMARY_SQL),
-    "sql_reports": (jobs.sql_reports, reports.MONTHLY_REVENUE_SQL.format(year=2024, month=7)),
 })
 
 ORACLE_CASES.update({

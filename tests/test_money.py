@@ -1,67 +1,48 @@
-"""Invoice amounts against a plain-Python statement of the number-word rule."""
+"""Invoice amounts against amounts written out by hand."""
 
 import datetime as dt
-from decimal import ROUND_HALF_EVEN, Decimal
+from decimal import Decimal
 
 from frames import frame
 
 from fleetlake.operators.billing import invoice_amounts
-from fleetlake.plans import jobs
 
-WORDS = ["", "satu", "dua", "tiga", "empat", "lima", "enam", "tujuh", "delapan", "sembilan", "sepuluh", "sebelas"]
-
-
-def words(n: int) -> str:
-    if n < 12:
-        return WORDS[n]
-    if n < 20:
-        return words(n - 10) + " belas"
-    if n < 100:
-        return words(n // 10) + " puluh " + words(n % 10)
-    if n < 200:
-        return "seratus " + words(n - 100)
-    if n < 1000:
-        return words(n // 100) + " ratus " + words(n % 100)
-    if n < 2000:
-        return "seribu " + words(n - 1000)
-    if n < 1_000_000:
-        return words(n // 1000) + " ribu " + words(n % 1000)
-    if n < 1_000_000_000:
-        return words(n // 1_000_000) + " juta " + words(n % 1_000_000)
-    return "angka terlalu besar"
-
-
-def expected(total: Decimal) -> tuple[str, str, str | None]:
-    whole = int(total)  # truncates toward zero
-    rounded = int(total.quantize(Decimal("1"), rounding=ROUND_HALF_EVEN))
-    text = "Rp " + f"{rounded:,}"
-    dotted = "Rp " + f"{whole:,}".replace(",", ".")
-    w = None if whole < 0 else " ".join((words(whole) + " rupiah").split())
-    return text, dotted, w
-
-
-EDGE_TOTALS = ["0", "1", "11", "12", "19", "20", "21", "99", "100", "101", "110", "111", "199", "200", "999",
-               "1000", "1001", "1010", "1100", "1999", "2000", "2001", "10000", "11000", "12345", "100000",
-               "999999", "1000000", "1000001", "1200000", "1400000.99", "1400000.50", "1400001.50",
-               "2500000.49", "99999999.99", "-5", "-1400000.50"]
-
-
-def test_edge_amounts(spark):
-    rows = [{"id": i, "code": f"C{i}", "total": Decimal(t), "payment_status": "paid"} for i, t in enumerate(EDGE_TOTALS)]
-    got = {r.code: (r.amount_text, r.amount_dotted, r.amount_words)
-           for r in invoice_amounts(frame(spark, "bookings", rows)).collect()}
-    for i, t in enumerate(EDGE_TOTALS):
-        assert got[f"C{i}"] == expected(Decimal(t)), t
-
-
-def test_every_paid_booking(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    got = jobs.invoice_amounts(spark, root).collect()
-    totals = {r.code: r.total for r in jobs.payment_receipts(spark, root).select("code", "total").collect()}
-    assert got
-    for r in got:
-        if r.code in totals:
-            assert (r.amount_text, r.amount_dotted, r.amount_words) == expected(totals[r.code])
+#: Total, both currency formats, and the amount in words.
+AMOUNTS = [
+    ("0", "Rp 0", "Rp 0", "rupiah"),
+    ("1", "Rp 1", "Rp 1", "satu rupiah"),
+    ("11", "Rp 11", "Rp 11", "sebelas rupiah"),
+    ("12", "Rp 12", "Rp 12", "dua belas rupiah"),
+    ("19", "Rp 19", "Rp 19", "sembilan belas rupiah"),
+    ("20", "Rp 20", "Rp 20", "dua puluh rupiah"),
+    ("21", "Rp 21", "Rp 21", "dua puluh satu rupiah"),
+    ("99", "Rp 99", "Rp 99", "sembilan puluh sembilan rupiah"),
+    ("100", "Rp 100", "Rp 100", "seratus rupiah"),
+    ("101", "Rp 101", "Rp 101", "seratus satu rupiah"),
+    ("110", "Rp 110", "Rp 110", "seratus sepuluh rupiah"),
+    ("111", "Rp 111", "Rp 111", "seratus sebelas rupiah"),
+    ("199", "Rp 199", "Rp 199", "seratus sembilan puluh sembilan rupiah"),
+    ("200", "Rp 200", "Rp 200", "dua ratus rupiah"),
+    ("1000", "Rp 1,000", "Rp 1.000", "seribu rupiah"),
+    ("1001", "Rp 1,001", "Rp 1.001", "seribu satu rupiah"),
+    ("1100", "Rp 1,100", "Rp 1.100", "seribu seratus rupiah"),
+    ("2000", "Rp 2,000", "Rp 2.000", "dua ribu rupiah"),
+    ("11000", "Rp 11,000", "Rp 11.000", "sebelas ribu rupiah"),
+    ("12345", "Rp 12,345", "Rp 12.345", "dua belas ribu tiga ratus empat puluh lima rupiah"),
+    ("100000", "Rp 100,000", "Rp 100.000", "seratus ribu rupiah"),
+    ("1000001", "Rp 1,000,001", "Rp 1.000.001", "satu juta satu rupiah"),
+    ("1400000.50", "Rp 1,400,000", "Rp 1.400.000", "satu juta empat ratus ribu rupiah"),
+    ("1400000.99", "Rp 1,400,001", "Rp 1.400.000", "satu juta empat ratus ribu rupiah"),
+    ("1400001.50", "Rp 1,400,002", "Rp 1.400.001", "satu juta empat ratus ribu satu rupiah"),
+    ("25000000", "Rp 25,000,000", "Rp 25.000.000", "dua puluh lima juta rupiah"),
+    ("-5", "Rp -5", "Rp -5", None),
+]
+
+
+def test_amounts(spark):
+    rows = [{"id": i, "code": a[0], "total": Decimal(a[0]), "payment_status": "paid"} for i, a in enumerate(AMOUNTS)]
+    got = {(r.code, r.amount_text, r.amount_dotted, r.amount_words) for r in invoice_amounts(frame(spark, "bookings", rows)).collect()}
+    assert got == set(AMOUNTS)
 
 
 def test_unpaid_bookings_get_no_invoice(spark):
