@@ -549,7 +549,7 @@ def stream_payment_expiry(spark: SparkSession, root: str, delay: str = "1 hour")
     t = Tables(spark, root)
     out, ck = _stream_dirs(spark, "stream-payment-expiry")
     bookings_stream = feed.read_stream(spark, root, t.bookings.schema, "bookings.parquet")
-    expiry.stream_payment_expiry(bookings_stream, feed.read_feed(spark, root, FEED_FILE), t.bookings, out, ck, delay)
+    expiry.stream_payment_expiry(bookings_stream, feed.read_feed(spark, root, FEED_FILE), out, ck, delay)
     return spark.read.parquet(out)
 
 

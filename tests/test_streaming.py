@@ -113,7 +113,7 @@ def test_expiry_stream(spark, split_feed, scratch, data_dir):
         bookings_stream = feed.read_stream(spark, root, t.bookings.schema, "bookings.parquet")
         expiry.stream_payment_expiry(bookings_stream,
                                      feed.read_feed(spark, f"{folder}/feed", max_files_per_trigger=1),
-                                     t.bookings, out, ck, buckets=7)
+                                     out, ck, buckets=7)
         _publish(spark, folder, 5)
     from oracle import compare, duck
 
@@ -122,6 +122,39 @@ def test_expiry_stream(spark, split_feed, scratch, data_dir):
     assert compare(spark.read.parquet(out), duck(root), sql) is None
 
 
+def test_paid_bookings_never_expire(spark, scratch):
+    """A restart with another number of partitions, and bookings that arrive after the start. Codes are made up."""
+    import datetime as dt
+    import json
+
+    from frames import frame
+
+    start = dt.datetime(2024, 5, 1)
+    at = lambda hours: start + dt.timedelta(hours=hours)
+
+    def arrive(part, ids, paid, now):
+        rows = [dict(id=i, code=f"RENT-{i}", payment_status="pending", created_at=start) for i in ids]
+        frame(spark, "bookings", rows).coalesce(1).write.mode("append").parquet(f"{scratch}/bookings")
+        notes = [dict(seq=part * 1000 + i, received_at=at(now), body=json.dumps(dict(order_id=f"rent-{i}", transaction_status="settlement")))
+                 for i in paid]
+        notes.append(dict(seq=part * 1000 + 999, received_at=at(now), body="tick"))
+        frame(spark, "notifications", notes).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for part, (ids, paid, now, partitions) in enumerate([
+                (range(40), [41, 42], 1, "4"), (range(40, 45), [*range(30), 43], 10, "6"), ([45], [], 60, "3"), ([46], [45], 61, "4")]):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            arrive(part, ids, paid, now)
+            stream = feed.read_stream(spark, f"{scratch}/bookings", frame(spark, "bookings", []).schema)
+            expiry.stream_payment_expiry(stream, feed.read_feed(spark, f"{scratch}/feed"), f"{scratch}/out", f"{scratch}/ck")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    expired = {r.id for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert set(range(30, 41)) | {44} <= expired
+    assert not expired & ({*range(30), 41, 42, 43})
+
+
 def test_replayed_batch_commits_once(spark, scratch):
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
     feed.commit_batch(rows, f"{scratch}/store", 0)
