@@ -58,30 +58,31 @@ def components(edges: DataFrame) -> DataFrame:
 
 def bucket_groups(
     bucketed: DataFrame,
-    about: DataFrame,
     alike: Callable[[str, str], Column],
     texts_of: Callable[[DataFrame], DataFrame],
     similar: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Groups nodes linked by similar texts, where nodes that share a bucket are candidates.
 
-    ``bucketed`` has node and bucket. ``about`` has for each node what ``alike``
-    reads: it says for the rows aliased by two names whether their texts may be
-    similar at all.
+    ``bucketed`` has node, bucket and whatever ``alike`` reads: it says for the
+    rows aliased by two names whether their texts may be similar at all.
     ``texts_of`` gives node and text for a table of nodes, and ``similar`` keeps
     the pairs (node, root, a_text, b_text) that really are, as (node, root).
 
-    First every node is compared with the smallest node of all its buckets. Nodes
-    that are still apart from the group of a bucket's smallest node are compared
-    with that node, and those that remain apart with all nodes of the bucket in
-    other groups. So no candidate pair is left undecided but those already
-    grouped, and a large group of copies isn't expanded into pairs.
+    Rows without any such partner in their bucket go first, so that texts are read
+    and moved only for nodes that may have a link. Then every node is compared with
+    the smallest node of all its buckets. Nodes that are still apart from the
+    group of a bucket's smallest node are compared with that node, and those that
+    remain apart with all nodes of the bucket in other groups. So no candidate pair
+    is left undecided but those already grouped, and a large group of copies isn't
+    expanded into pairs.
     Returns (node, root) as ``components`` does.
     """
-    shared = bucketed.groupBy("bucket").agg(F.min("node").alias("root"), F.max("node").alias("last")).where("root < last")
-    shared = storage.stored(shared.select("bucket", "root"), "buckets")
-    buckets = storage.stored(bucketed.join(shared, "bucket"), "buckets")
-    buckets = storage.stored(buckets.join(about, "node"), "buckets")
+    about = [c for c in bucketed.columns if c not in ("node", "bucket")]
+    paired = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") != F.col("b.node")) & alike("a", "b")
+    partnered = storage.stored(bucketed.alias("a").join(bucketed.alias("b"), paired, "left_semi"), "buckets")
+    shared = partnered.groupBy("bucket").agg(F.min(F.struct("node", *about)).alias("first"))
+    buckets = storage.stored(partnered.join(shared, "bucket"), "buckets").withColumn("root", F.col("first.node"))
     texts = storage.stored(texts_of(buckets.select("node").distinct().hint("merge")), "texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -98,16 +99,13 @@ def bucket_groups(
     def grown(found: DataFrame, links: DataFrame) -> DataFrame:
         return found if links.isEmpty() else components(found.unionAll(links))
 
-    def with_roots(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(about, "node").alias("a").join(roots.alias("b"), (F.col("a.root") == F.col("b.node")) & alike("a", "b"))
-        return confirmed(pairs.select("a.node", "a.root"))
+    near_root = buckets.alias("a").where(alike("a", "a.first") & (F.col("node") > F.col("root")))
+    found = components(confirmed(near_root.groupBy("node").agg(F.min("root").alias("root"))))
+    near_root = placed(found).alias("a").where(alike("a", "a.first") & (F.col("part") != F.col("home")))
+    found = grown(found, confirmed(near_root.select("node", "root").distinct()))
 
-    roots = storage.stored(buckets.where("node = root").select(*about.columns).distinct(), "buckets")
-    found = components(with_roots(buckets.groupBy("node").agg(F.min("root").alias("root")).where("node > root")))
-    found = grown(found, with_roots(placed(found).where("part != home").select("node", "root").distinct()))
-
-    others = placed(found)
-    others = storage.stored(others.join(others.where("part != home").select("bucket"), "bucket", "left_semi"), "buckets")
+    others = placed(found).drop("first")
+    others = storage.stored(others.join(others.where("part != home").select("bucket").distinct(), "bucket", "left_semi"), "buckets")
     rest = others.where("part != home").alias("a").join(
         others.where("node != root").alias("b"),
         (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.part") != F.col("b.part")) & alike("a", "b"))
