@@ -1,28 +1,26 @@
 """Extracts the main text of web pages with wrappers inferred for each host (RoadRunner).
 
 Pages of one host come from the same templates. A wrapper is a regular
-expression without alternatives that all pages of a host match: tokens that all
-pages have, groups that may be missing or repeat, and slots for text. It is
-inferred by aligning token streams one after another; where they differ, the
-differing stretch becomes optional, and stretches that follow each other equally
-become one repeated group. A token here is a text slot with the parts of the page
-around it.
-
-Each page is first reduced to its own expression. Equal ones are counted before
-they meet, so that a host's wrapper comes from its distinct structures and not
-from all its pages. They are merged in two steps, first within shares of a host
-and then across them.
-
-Of the wrapper's containers, the one whose slots hold the most text over the
-whole host, outside of menus, footers and the like, holds the articles. Every
-page gives all text blocks in that container.
+expression without alternatives that all pages of a host match: fixed texts,
+slots for texts that vary, and groups that may be missing or repeat. It is
+inferred by aligning token streams one after another. Where two texts in the same
+part of the page differ, they become a slot; other differing stretches become
+optional, and stretches that follow each other equally become one repeated group. A
+token is a text block with the parts of the page around it.
+
+Texts that at most half of a host's pages have are slots from the start. So most pages
+reduce to few distinct structures, which are counted before they meet. They are
+merged in two steps, first within shares of a host and then across them.
+
+The main text of a page is all its text outside of menus, footers and the like, but for
+the texts that the wrapper has fixed on every page.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -51,12 +49,16 @@ BESIDE_NAMES = re.compile(
     r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|disqus|replies|respond|related|recommended|share|sharing|social|widget"
     r"|pagination|pager|login|signup|search|toolbar|complementary|contentinfo|alert)(?:$|[\s_-])", re.I)
 BESIDE_OUTSIDE = re.compile(r"(?:^|[\s_-])(?:header|footer|masthead|top|bottom)(?:$|[\s_-])", re.I)
+#: Characters with a meaning in paths and wrappers.
+MARKS = re.compile(r"[/()+?#=]")
 SPACE = re.compile(r"\s+")
 CUT_OFF = re.compile(r"<[/!?a-zA-Z][^<>]*+\Z")
 
 #: Longest group of tokens that is looked for as repeated.
 GROUP = 12
 SHARES = 16
+#: Different pages that a host needs before texts they share count as its template's.
+PAGES = 5
 
 
 def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
@@ -100,7 +102,7 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
                 while open_ and any(b for _, _, b in open_):
                     open_.pop()
             label = tag + "".join(f".{n}" for n in sorted(set(re.sub("[0-9]+", "0", names).split()))[:3])
-            open_.append((tag, label.replace("/", "_"), beside))
+            open_.append((tag, MARKS.sub("_", label), beside))
     text.append(html[at:])
     yield from closed()
 
@@ -130,8 +132,14 @@ def _bare(token: str) -> str:
     return token[1:-1] if token[:1] == "(" else token
 
 
+def _slot(a: str, b: str) -> str | None:
+    """The slot for two different texts in the same part of a page."""
+    part = a.partition("=")[0].removesuffix("#")
+    return f"{part}#" if " " not in a + b and part == b.partition("=")[0].removesuffix("#") else None
+
+
 def aligned(wrapper: list[str], page: list[str]) -> list[str]:
-    """The shortest wrapper found that matches what both match: common tokens stay, others become optional."""
+    """The shortest wrapper found that matches what both match: common tokens stay, differing texts become slots, others optional."""
     a, b = [_bare(t) for t in wrapper], [_bare(t) for t in page]
     common = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
@@ -144,6 +152,10 @@ def aligned(wrapper: list[str], page: list[str]) -> list[str]:
             marks = {m for t in (wrapper[i], page[j]) for m in "+?" if m in t[len(t.rstrip("+?")):]}
             out.append(marked(a[i], "".join(sorted(marks))))
             i, j = i + 1, j + 1
+        elif i < len(a) and j < len(b) and common[i + 1][j + 1] == common[i][j] and (slot := _slot(a[i], b[j])):
+            marks = {m for t in (wrapper[i], page[j]) for m in "+?" if m in t[len(t.rstrip("+?")):]}
+            out.append(marked(slot, "".join(sorted(marks))))
+            i, j = i + 1, j + 1
         elif j == len(b) or i < len(a) and common[i + 1][j] >= common[i][j + 1]:
             out.append(marked(a[i], "+?" if "+" in wrapper[i][-2:] else "?"))
             i += 1
@@ -153,47 +165,33 @@ def aligned(wrapper: list[str], page: list[str]) -> list[str]:
     return folded(out)
 
 
-def structure(html: str) -> tuple[list[str], dict[str, int]]:
-    """A page's own expression, and how much text its slots hold for each path outside of the parts beside."""
-    tokens, weight = [], Counter()
-    for path, text, beside in blocks(html):
-        tokens.append(f"{path}{'-' if beside else '#'}")
-        if not beside:
-            weight[path] += len(text)
-    return folded(tokens), dict(weight)
+def _fixed(path: str, text: str) -> str:
+    return f"{path}={blake2b(text.encode('utf-8', 'replace'), digest_size=8).hexdigest()}"
 
 
-def article_path(weights: dict[str, int]) -> str | None:
-    """The container that holds the articles: the heaviest article or main element, or else the deepest with nearly all text."""
-    total: Counter = Counter()
-    for path, weight in weights.items():
-        steps = path.split("/")
-        for k in range(len(steps)):
-            total["/".join(steps[:k + 1])] += weight
-    for kind in ("article", "main"):
-        if named := [p for p in total if p.rpartition("/")[2].split(".")[0] == kind]:
-            return min(named, key=lambda p: (-total[p], len(p), p))
-    if not total:
-        return None
-    most = max(total.values())
-    return min((p for p in total if total[p] >= 0.8 * most), key=lambda p: (-p.count("/"), -total[p], p))
+def template(wrapper: list[str]) -> list[str]:
+    """Tokens of the fixed texts that every page has."""
+    whole = re.sub(r"[^\s()+?]+\?", "", " ".join(wrapper))
+    while "(" in whole:
+        whole = re.sub(r"\(([^()]*)\)\+?(\??)", lambda m: "" if m[2] else m[1], whole)
+    return sorted({t for t in whole.split() if "=" in t})
 
 
-def slots(wrapper: list[str]) -> set[str]:
-    """Paths of all text slots of a wrapper that aren't beside the main text."""
-    return {t[:-1] for token in wrapper for t in re.split(r"[()+?\s]+", token) if t.endswith("#")}
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            found = [[f"{path}-" if beside else _fixed(path, text) for path, text, beside in blocks(h or "")] for h in part.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("host"), pa.array(found, pa.list_(pa.string()))], ["host", "tokens"])
 
 
 def _structures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            found = [structure(h or "") for h in part.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("host"), pa.array([t for t, _ in found], pa.list_(pa.string())),
-                 pa.array([[{"path": p, "weight": n} for p, n in w.items()] for _, w in found],
-                          pa.list_(pa.struct([("path", pa.string()), ("weight", pa.int64())])))],
-                ["host", "tokens", "weights"])
+        found = []
+        for tokens, shared in zip(batch.column("tokens").to_pylist(), batch.column("shared").to_pylist()):
+            known = set(shared)
+            found.append(folded([t if t in known or "=" not in t else t.partition("=")[0] + "#" for t in tokens]))
+        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.list_(pa.string()))], ["host", "tokens"])
 
 
 def _merged(rows: pd.DataFrame) -> list[str]:
@@ -204,47 +202,40 @@ def _merged(rows: pd.DataFrame) -> list[str]:
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """For each host its wrapper, as a list of tokens, and the container of its articles. ``pages`` has host and html."""
-    found = storage.stored(pages.select("host", "html").mapInArrow(
-        _structures, "host string, tokens array<string>, weights array<struct<path:string,weight:bigint>>"), "structures")
-    distinct = found.groupBy("host", "tokens").count()
+    """For each host with enough pages its wrapper, as a list of tokens, and its fixed texts. ``pages`` has host and html."""
+    found = pages.select("host", "html").mapInArrow(_tokens, "host string, tokens array<string>")
+    found = storage.stored(found.where(F.size("tokens") > 0).distinct(), "structures")
+    hosts = found.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= PAGES)
+    texts = found.select("host", F.explode(F.array_distinct("tokens")).alias("token")).where(F.col("token").contains("="))
+    shared = texts.groupBy("host", "token").agg(F.count("*").alias("n")).where(F.col("n") > 1).join(hosts, "host").where("2 * n > pages")
+    shared = storage.stored(shared.groupBy("host").agg(F.collect_list("token").alias("shared")), "structures")
+    distinct = found.join(shared, "host").select("host", "tokens", "shared").mapInArrow(_structures, "host string, tokens array<string>").distinct()
     share = F.pmod(F.xxhash64("tokens"), F.lit(SHARES)).cast("int").alias("share")
 
-    def merge_share(rows: pd.DataFrame) -> pd.DataFrame:
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "tokens": [_merged(rows)]})
 
-    shares = distinct.select("host", "tokens", share).groupBy("host", "share").applyInPandas(merge_share, "host string, tokens array<string>")
-    weights = found.select("host", F.explode("weights").alias("w")).groupBy("host", "w.path").agg(F.sum("w.weight").alias("weight"))
-
-    def merge_host(rows: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
-        if not len(rows):
-            return pd.DataFrame({"host": [], "wrapper": [], "article": []})
+    def merge_host(rows: pd.DataFrame) -> pd.DataFrame:
         wrapper = _merged(rows)
-        own = slots(wrapper)
-        path = article_path({p: int(w) for p, w in zip(weights["path"], weights["weight"]) if p in own})
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [wrapper], "article": [path]})
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [wrapper], "template": [template(wrapper)]})
 
-    return shares.groupBy("host").cogroup(weights.groupBy("host")).applyInPandas(
-        merge_host, "host string, wrapper array<string>, article string")
+    shares = distinct.select("host", "tokens", share).groupBy("host", "share").applyInPandas(merge, "host string, tokens array<string>")
+    return shares.groupBy("host").applyInPandas(merge_host, "host string, wrapper array<string>, template array<string>")
 
 
-def article_text(html: str, article: str | None) -> str:
-    """All text blocks inside the host's article container, or in the page's own if it has none of that kind."""
+def page_text(html: str, fixed: list[str] | None) -> str:
+    """All text blocks that aren't beside the main text or fixed for the host; a page with fixed texts only keeps them."""
     found = [(path, text) for path, text, beside in blocks(html) if not beside]
-    inside = lambda root: [t for p, t in found if p == root or p.startswith(f"{root}/")] if root is not None else []
-    if kept := inside(article):
-        return "\n".join(kept)
-    weights: Counter = Counter()
-    for path, text in found:
-        weights[path] += len(text)
-    return "\n".join(inside(article_path(weights)))
+    known = set(fixed or ())
+    varying = [text for path, text in found if _fixed(path, text) not in known] if known else []
+    return "\n".join(varying or [text for _, text in found])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
-            texts = [article_text(h or "", a) for h, a in zip(part.column("html").to_pylist(), part.column("article").to_pylist())]
+            texts = [page_text(h or "", t) for h, t in zip(part.column("html").to_pylist(), part.column("template").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
@@ -260,6 +251,6 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.col("html").cast("string").alias("html")).withColumn("host", host)
-    known = storage.stored(wrappers(rows).select("host", "article"), "wrappers")
-    return rows.join(known, "host", "left").select("page_id", "url", "html", "article").mapInArrow(
+    known = storage.stored(wrappers(rows).select("host", "template"), "wrappers")
+    return rows.join(known, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         _extract, "page_id bigint, url string, text string, n_chars bigint")

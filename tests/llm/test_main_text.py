@@ -3,7 +3,7 @@
 import random
 from html import escape
 
-from fleetlake.llm.main_text import aligned, folded, main_text
+from fleetlake.llm.main_text import aligned, folded, main_text, template
 
 
 def test_articles_without_what_stands_around_them(spark):
@@ -40,3 +40,17 @@ def test_articles_without_what_stands_around_them(spark):
 def test_alignment_makes_optional_and_repeated_groups():
     assert folded(["a", "b", "c", "b", "c", "d", "d"]) == ["a", "(b c)+", "(d)+"]
     assert aligned(["a", "(b)+", "c"], ["a", "b", "x", "c"]) == ["a", "(b)+", "x?", "c"]
+    assert aligned(["a=1", "b=1", "c#"], ["a=1", "b#", "c#"]) == ["a=1", "b#", "c#"]
+    assert template(["a=1", "b=2?", "(c=3 d=4?)+", "(e=5 f#)+?"]) == ["a=1", "c=3"]
+
+
+def test_varying_text_stays_wherever_it_stands(spark):
+    """Invented pages with teasers beside the text in main, and with a paragraph outside of the largest container."""
+    rows = [(i, "http://a.example.com/", f"<main><p>Acme Daily</p><p>{f'long story {i} ' * 20}</p></main><article class=card>teaser {i}</article>")
+            for i in range(8)]
+    rows += [(i, "http://b.example.com/", f"<body><p>intro {i}</p><div class=text><p>Acme Daily</p><p>{f'long story {i} ' * 20}</p></div></body>")
+             for i in range(8, 16)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(16):
+        story = f"long story {i} " * 20
+        assert found[i] == (f"{story.strip()}\nteaser {i}" if i < 8 else f"intro {i}\n{story.strip()}")
