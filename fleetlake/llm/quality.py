@@ -10,8 +10,9 @@ Whether a document is abusive can't be seen from its form. A second scorer of th
 same kind learns it from two labellers: a list of insults, and people's labels
 where there are any. So it also finds insults that aren't in the list.
 
-The votes of all documents are counted. The scorers are fitted on the driver to a
-random sample of at most about ``SAMPLE`` documents; then every document is scored.
+The votes of all documents are counted. The scorers are fitted on the driver to
+random samples of at most about ``SAMPLE`` documents each, the abuse scorer's from those
+with people's labels; then every document is scored.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fleetlake.llm import carry
 from fleetlake.llm import words as W
+from fleetlake.sources import storage
 
-#: Documents that the scorers are fitted to.
+#: Documents that each scorer is fitted to.
 SAMPLE = 8_000
 #: Hashed features, and buckets of form features after them.
 HASHED, BUCKETS = 1 << 17, 8
@@ -138,8 +140,12 @@ def features(part: W.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     level = np.clip(np.ceil(shares * 20), 0, BUCKETS - 1).astype(np.int64) + np.arange(len(FORMS)) * BUCKETS + HASHED
     keys.append((np.arange(rows)[:, None] * (2 * HASHED) + level).ravel())
     keys = np.unique(np.concatenate(keys))
-    insult = np.bincount(row[np.isin(whole, _insults())], minlength=rows) > 0
-    return keys % (2 * HASHED), np.searchsorted(keys, np.arange(rows + 1) * (2 * HASHED)), votes(shares, count), insult
+    return keys % (2 * HASHED), np.searchsorted(keys, np.arange(rows + 1) * (2 * HASHED)), votes(shares, count), insulting(plain, whole)
+
+
+def insulting(plain: W.Words, hashes: np.ndarray) -> np.ndarray:
+    """Whether an insult of the list occurs, by row."""
+    return np.bincount(W.row_of(plain.rows, np.flatnonzero(np.isin(hashes, _insults()))), minlength=len(plain.rows) - 1) > 0
 
 
 def _insults() -> np.ndarray:
@@ -171,8 +177,11 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in W.slices(batch.column("text")):
             found = W.words(part, W.SPACED)
             given = votes(*forms(part, found, W.span_hashes(part.data, found.starts, found.ends)))
-            distinct, count = np.unique(given, axis=0, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct.tolist(), pa.list_(pa.int32())), pa.array(count)], ["votes", "n"])
+            plain = W.words(part, W.ALPHANUMERIC)
+            insult = insulting(plain, W.span_hashes(part.data, plain.starts, plain.ends))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(part.first, part.last - part.first), pa.array(given.tolist(), pa.list_(pa.int32())), pa.array(insult)],
+                ["doc_id", "votes", "insult"])
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,9 +190,9 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index, rows, given, insult = features(part)
             own = batch.slice(part.first, part.last - part.first)
             yield pa.RecordBatch.from_arrays(
-                [own.column("abusive"), pa.array(given.tolist(), pa.list_(pa.int32())), pa.array(insult),
+                [own.column("abusive"), own.column("general"), pa.array(given.tolist(), pa.list_(pa.int32())), pa.array(insult),
                  pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(index.astype(np.int32)))],
-                ["abusive", "votes", "insult", "features"])
+                ["abusive", "general", "votes", "insult", "features"])
 
 
 def _rows(index: np.ndarray, bounds: np.ndarray, picked: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -198,29 +207,35 @@ def train(docs: DataFrame, labels: DataFrame | None = None, sample: int = SAMPLE
     ``labels`` may give doc_id and toxic (1 or 0) for some of the documents.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = texts.select("text").mapInArrow(_votes, "votes array<int>, n bigint").groupBy("votes").agg(F.sum("n").alias("n")).collect()
-    counts = {tuple(r.votes): r.n for r in rows}
+    voted = storage.stored(texts.mapInArrow(_votes, "doc_id bigint, votes array<int>, insult boolean"), "votes")
+    counts = {tuple(r.votes): r["count"] for r in voted.groupBy("votes").count().collect()}
     good = posteriors(counts, {v: 0.1 if -1 in v else 0.9 for v in counts})
 
-    share = min(1.0, sample / max(1, sum(counts.values())))
-    picked = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < round(share * 1_000_000))
-    if labels is None:
-        picked = picked.select("text", F.lit(None).cast("int").alias("abusive"))
-    else:
-        known = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("abusive"))
-        picked = picked.join(known, "doc_id", "left").select("text", "abusive")
-    table = picked.mapInArrow(_sampled, "abusive int, votes array<int>, insult boolean, features array<int>").toArrow()
+    known = texts.sparkSession.createDataFrame([], "doc_id bigint, abusive int")
+    if labels is not None:
+        known = labels.where("toxic is not null").groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.max("toxic").cast("int").alias("abusive"))
+    told = voted.select("doc_id", "insult").join(known, "doc_id", "left").groupBy("abusive", "insult").count().collect()
+    vote = lambda abusive, insult: (0 if abusive is None else 2 * abusive - 1, int(insult))
+    tally = {vote(r.abusive, r.insult): r["count"] for r in told}
+
+    def drawn(total: int) -> Column:
+        return F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < round(min(1.0, sample / max(1, total)) * 1_000_000)
+
+    some = known.where(drawn(sum(n for (a, _), n in tally.items() if a)))
+    picked = texts.join(F.broadcast(some), "doc_id", "left").withColumn("general", drawn(sum(counts.values())))
+    picked = picked.where("general or abusive is not null").select("text", "abusive", "general")
+    table = picked.mapInArrow(_sampled, "abusive int, general boolean, votes array<int>, insult boolean, features array<int>").toArrow()
     if not table.num_rows:
         return fit(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0)), fit(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0))
     found = table.column("features").combine_chunks()
     bounds = found.offsets.to_numpy().astype(np.int64)
     index = found.flatten().to_numpy()
     given = [tuple(v) for v in table.column("votes").to_pylist()]
-    quality = fit(*_rows(index, bounds, [k for k, v in enumerate(given) if any(v)]), np.array([good.get(v, 0.5) for v in given if any(v)]))
+    formed = [k for k, g in enumerate(table.column("general").to_pylist()) if g and any(given[k])]
+    quality = fit(*_rows(index, bounds, formed), np.array([good.get(given[k], 0.5) for k in formed]))
 
-    told = [(0 if a is None else 2 * a - 1, 1 if i else 0) for a, i in zip(table.column("abusive").to_pylist(), table.column("insult").to_pylist())]
+    told = [vote(a, i) for a, i in zip(table.column("abusive").to_pylist(), table.column("insult").to_pylist())]
     guess = {(a, i): 0.98 if a > 0 or i and a == 0 else 0.02 if a < 0 else 0.1 for a in (-1, 0, 1) for i in (0, 1)}
-    tally = {v: told.count(v) for v in set(told)}
     abusive = posteriors(tally, guess, rounds=5)
     sure = [k for k, (a, i) in enumerate(told) if a != 0 or i or labels is None]
     return quality, fit(*_rows(index, bounds, sure), np.array([abusive[told[k]] for k in sure]))

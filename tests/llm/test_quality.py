@@ -2,7 +2,7 @@
 
 import random
 
-from fleetlake.llm.quality import classified, good_documents
+from fleetlake.llm.quality import classified, good_documents, scored, train
 
 
 def invented(rng, n):
@@ -38,3 +38,12 @@ def test_bad_and_abusive_documents_go(spark):
     assert kept.columns == docs.columns
     assert good_documents(docs.limit(0), known).count() == 0
     assert good_documents(docs.limit(50)).count() > 30
+
+
+def test_few_labels_are_all_used(spark):
+    """One document in 25 has a label, and the sample is much smaller than the table."""
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, invented(rng, 8) + " zzfoul qqvile xxrotten" * (i % 2)) for i in range(5000)], "doc_id long, text string")
+    known = spark.createDataFrame([(i, i % 2) for i in range(0, 5000, 25)], "doc_id long, toxic int")
+    found = scored(docs, *train(docs, known, sample=200)).select("doc_id", "abuse").collect()
+    assert sum((r.abuse >= 0.5) == (r.doc_id % 2 == 1) for r in found) >= 0.97 * len(found)
