@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.llm import (
-    carry, decontamination, main_text, near_duplicates, packing, personal_data, quality, repeated_lines, repeated_text, vector_search,
+    carry, decontamination, main_text, mixing, near_duplicates, packing, personal_data, quality, repeated_lines, repeated_text, vector_search,
     web_archives,
 )
 
@@ -73,3 +74,9 @@ def cleaned_lines(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages in every document."""
     return decontamination.contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the mix of all documents takes from each."""
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixing.copies(table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", taken)
