@@ -10,16 +10,11 @@ BOOKINGS = dict(payment_status="paid", start=dt.date(2024, 3, 1), end=dt.date(20
 
 ORACLE_CASES = {
     "admin_kpis": (jobs.admin_kpis, reports.ADMIN_KPIS_SQL.format(today="2024-07-15")),
-    "customer_stats": (jobs.customer_stats, reports.CUSTOMER_STATS_SQL),
     "customer_payment_counts": (jobs.customer_payment_counts, reports.CUSTOMER_PAYMENT_COUNTS_SQL),
     "customer_payment_summary": (jobs.customer_payment_summary, reports.CUSTOMER_PAYMENT_SUMMARY_SQL),
     "user_total_spent": (jobs.user_total_spent, reports.USER_TOTAL_SPENT_SQL),
     "available_car_count": (jobs.available_car_count, reports.AVAILABLE_CAR_COUNT_SQL),
     "available_car_types": (jobs.available_car_types, reports.AVAILABLE_CAR_TYPES_SQL),
-    "user_census": (jobs.user_census, reports.USER_CENSUS_SQL),
-    "fleet_census": (jobs.fleet_census, reports.FLEET_CENSUS_SQL),
-    "booking_census": (jobs.booking_census, reports.BOOKING_CENSUS_SQL),
-    "payment_census": (jobs.payment_census, reports.PAYMENT_CENSUS_SQL),
     "recent_status_counts": (jobs.recent_status_counts, reports.RECENT_STATUS_COUNTS_SQL),
     "featured_cars": (jobs.featured_cars, reports.FEATURED_CARS_SQL.format(k=6)),
     "recent_bookings": (jobs.recent_bookings, reports.RECENT_BOOKINGS_SQL.format(k=10)),

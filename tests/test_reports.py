@@ -56,6 +56,21 @@ def test_reports_per_date_and_customer(shop):
         (1, 2, Decimal("150.00")), (2, 0, Decimal("0.00"))]
 
 
+def test_customer_figures_and_counts(spark, shop):
+    assert picked(reports.customer_stats(shop["users"], shop["bookings"]), "user_id", "active_orders", "paid_orders", "total_spent") == [
+        (1, 1, 2, Decimal("150.00")), (2, 0, 0, Decimal("0.00"))]
+    idle = frame(spark, "users", [dict(id=9, role="admin", status="active"), dict(id=10, role="customer"), dict(id=11, status="banned")])
+    assert picked(reports.customer_stats(idle, shop["bookings"]), "user_id", "active_orders", "paid_orders", "total_spent") == [
+        (10, 0, 0, None), (11, 0, 0, None), (9, 0, 0, None)]
+    assert tuple(reports.user_census(idle).first()) == (3, 1, 1, 1)
+    assert tuple(reports.fleet_census(shop["cars"].union(shop["cars"].limit(1))).first()) == (3, 1, 2, 0)
+    odd = frame(spark, "bookings", [dict(id=6, payment_status="expired", payment_method="Gateway"), dict(id=7, payment_method="gateway ")])
+    assert tuple(reports.booking_census(shop["bookings"].union(odd)).first()) == (7, 2, 1, 1, 6)
+    entries = frame(spark, "payments", [dict(id=i, status=s, method=m) for i, (s, m) in enumerate(
+        [("success", "gateway"), ("success", "gateway"), ("capture", "qris"), ("pending", None), (None, "gateway")])])
+    assert tuple(reports.payment_census(entries).first()) == (5, 2, 1, 3)
+
+
 def test_views(shop):
     tables = [shop[n] for n in ("bookings", "users", "cars")]
     assert picked(joins.booking_details(*tables), "code", "customer_name", "car_brand", "booking_status", "car_status")[0] == (
