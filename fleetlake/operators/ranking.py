@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.sources.storage import ensure_checkpoint_dir
+from fleetlake.sources.storage import ensure_checkpoint_dir, stored
 
 
 def number_rows(
@@ -75,3 +75,34 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str) -> DataFrame:
     """The first ``k`` rows by ``order`` numbered 1..k; planned as a bounded top-k."""
     head = df.orderBy(*order).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def running(
+    df: DataFrame, keys: list[str], order: list[str], sums: dict[str, Column] | None = None, lasts: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Adds what the rows before each row of the same key add up to, or last said.
+
+    ``sums`` names totals of a number over all earlier rows, 0 if there are none.
+    ``lasts`` names the latest value that isn't null; a struct tells a null value from
+    none. Earlier rows are those smaller by ``order``, which must be unique within a
+    key. Keys must not be null.
+
+    As in ``number_rows``, ranges of rows are handled apart and then told what came
+    before them, so a key with very many rows is spread over many tasks.
+    """
+    sums, lasts = sums or {}, lasts or {}
+    place = F.struct(*order)
+    columns = sums | {c: F.when(v.isNotNull(), F.struct(place.alias("at"), v.alias("value"))) for c, v in lasts.items()}
+    ranged = df.withColumns(columns).repartitionByRange(*keys, *order)
+    part = [*keys, "__part"]
+    tagged = stored(ranged.withColumn("__part", F.spark_partition_id()), "running")
+    total = {c: (F.sum if c in sums else F.max) for c in columns}
+    earlier_parts = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = tagged.groupBy(*part).agg(*(f(c).alias(c) for c, f in total.items())).select(
+        *part, *(f(c).over(earlier_parts).alias(f"__{c}") for c, f in total.items()))
+    earlier_rows = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = tagged.withColumns({c: f(c).over(earlier_rows) for c, f in total.items()}).join(before, part)
+    return rows.withColumns({
+        c: F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"__{c}"), F.lit(0)) if c in sums
+        else F.coalesce(c, f"__{c}")["value"] for c in columns
+    }).drop("__part", *(f"__{c}" for c in columns))

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import availability, billing, changes, joins, nightly, payments, quality, reports, search
+from fleetlake.operators import availability, billing, booking_changes, changes, joins, nightly, payments, quality, reports, search
 from fleetlake.plans import sql, webhook
 from fleetlake.sources import export, load, notifications, storage
 from fleetlake.streaming import expiry, feed, gateway_log, ledger, payment_state
@@ -393,6 +393,12 @@ def override_statuses(spark: SparkSession, root: str) -> DataFrame:
     return payments.override_statuses(t.booking_changes, t.bookings)
 
 
+def apply_booking_changes(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    """Per booking changed by administrators: its final state, its car's status and whether a ledger entry was owed."""
+    t = Tables(spark, root)
+    return booking_changes.apply_booking_changes(t.booking_changes, t.bookings, t.cars, t.payments, as_of).changed
+
+
 # --- nightly close ----------------------------------------------------------------------
 
 def complete_finished_bookings(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import billing, changes, nightly, payments
+from fleetlake.operators.booking_changes import apply_booking_changes
 from fleetlake.plans.webhook import merge_rows, webhook_run
 from fleetlake.schemas import SHOP_TABLES, TABLES
 from fleetlake.sources import storage
@@ -103,44 +104,13 @@ def run_invoices(spark: SparkSession, root: str, out_root: str, as_of: dt.date)
     return storage.write_snapshot({"invoices": invoices}, out_root)
 
 
-def run_payment_changes(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -> str:
-    """Administrators' status, forced-payment and override changes applied in one snapshot.
-
-    Booking status changes, then forced payment statuses, then overrides; cars
-    follow the paid/failed decisions and every step from a non-terminal to a
-    terminal status frees the booking's car.
-    """
+def run_booking_changes(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -> str:
+    """Administrators' booking changes of every kind, in the order made: new bookings, cars and payments."""
     t = Tables(spark, root)
-    stamp = F.lit(as_of).cast("timestamp_ntz")
-    statuses = changes.set_booking_status(t.booking_changes, t.bookings)
-    b1 = merge_rows(t.bookings, statuses.select("id", "status"), "id", ["status"], as_of)
-    forced = payments.force_payment_status(t.booking_changes, b1, as_of)
-    b2 = merge_rows(b1, forced, "id", ["payment_status", "status", "paid_at"], as_of)
-    overrides = payments.override_statuses(t.booking_changes, b2)
-    b3 = merge_rows(b2, overrides, "id", ["status", "payment_status"], as_of)
-    entries = payments.forced_ledger(t.booking_changes, b1, t.payments, as_of).unionByName(
-        payments.override_ledger(t.booking_changes, b2, t.payments)
-    ).dropDuplicates(["booking_id"])
-    base = t.payments.agg(F.coalesce(F.max("id"), F.lit(0)))
-    new_entries = entries.withColumn("id", base.scalar() + F.col("booking_id")).withColumn(
-        "created_at", stamp).withColumn("updated_at", stamp)
-    ledger = t.payments.unionByName(new_entries, allowMissingColumns=True)
-    # Each car follows its last deciding change, in seq order across the three kinds.
-    c = t.booking_changes
-    paid_or_failed = (c.action == "payment") & c.payment_status.isin("paid", "failed")
-    override = (c.action == "override") & c.payment_status.isin("paid", "failed", "pending")
-    deciding = c.where(paid_or_failed | override).select(
-        "booking_id", "seq", F.when(c.payment_status == "paid", "rented").otherwise("available").alias("status")
-    )
-    last_status_change = c.where(c.action == "status").groupBy("booking_id").agg(F.max("seq").alias("seq"))
-    freeing = statuses.where("car_freed").select(F.col("id").alias("booking_id")).join(
-        last_status_change, "booking_id"
-    ).withColumn("status", F.lit("available"))
-    car_updates = deciding.unionByName(freeing).join(
-        t.bookings.select(F.col("id").alias("booking_id"), "car_id"), "booking_id"
-    ).groupBy("car_id").agg(F.max_by("status", "seq").alias("status"))
-    cars = merge_rows(t.cars, car_updates, "id", ["status"], as_of, updates_key="car_id")
-    return storage.write_snapshot(_complete(t, {"bookings": b3, "payments": ledger, "cars": cars}), out_root)
+    done = apply_booking_changes(t.booking_changes, t.bookings, t.cars, t.payments, as_of)
+    return storage.write_snapshot(_complete(t, {
+        "bookings": done.bookings, "cars": done.cars, "payments": done.payments, "booking_results": done.changed,
+    }), out_root)
 
 
 def run_ingest(spark: SparkSession, root: str, out_root: str) -> str:

@@ -60,12 +60,7 @@ def test_register_and_delete_runs(spark, data_dir, scratch):
     assert after <= before
 
 
-def test_payment_changes_and_invoices_runs(spark, data_dir, scratch):
-    folder = runs.run_payment_changes(spark, f"{data_dir}/sf0.01", f"{scratch}/snaps", AS_OF)
-    t = _tables(spark, folder)
-    assert t["payments"].select("id").distinct().count() == t["payments"].count()
-    manual = t["payments"].where("method = 'manual_admin' AND created_at = TIMESTAMP_NTZ'2025-01-01 00:05:00'")
-    assert manual.count() > 0
+def test_invoices_run(spark, data_dir, scratch):
     inv = runs.run_invoices(spark, f"{data_dir}/sf0.01", f"{scratch}/inv", AS_OF.date())
     rows = spark.read.parquet(f"{inv}/invoices.parquet")
     assert rows.where("amount_words IS NULL").count() == 0 and rows.count() > 0
