@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import availability, billing, booking_changes, changes, joins, nightly, payments, quality, reports, search
+from fleetlake.operators import (
+    account_changes, availability, billing, booking_changes, changes, fleet_changes, joins, nightly, payments, quality, reports, search,
+)
 from fleetlake.plans import sql, webhook
 from fleetlake.sources import export, load, notifications, storage
 from fleetlake.streaming import expiry, feed, gateway_log, ledger, payment_state
@@ -487,6 +489,31 @@ def stamp_updates(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_A
     return changes.stamp_updates(t.bookings, closed, as_of)
 
 
+def apply_account_changes(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    """User accounts with an accepted edit, toggle or sign-in, as they are after all changes."""
+    t = Tables(spark, root)
+    return account_changes.apply_account_changes(t.account_changes, t.users, as_of).changed
+
+
+def apply_fleet_changes(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    """Cars added or edited by a batch of changes and still in the fleet after it."""
+    t = Tables(spark, root)
+    tables = {n: t[n] for n in ("cars", "bookings", "payments", "reviews")}
+    return fleet_changes.apply_fleet_changes(t.car_changes, tables, as_of).changed
+
+
+def add_cars(spark: SparkSession, root: str) -> DataFrame:
+    """Decision on every new car of a batch: accepted, or refused for its plate."""
+    t = Tables(spark, root)
+    return changes.add_cars(t.cars, t.car_changes.where("action = 'add'"))
+
+
+def update_cars(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    """Cars after their edits, without regard to other kinds of change."""
+    t = Tables(spark, root)
+    return changes.update_cars(t.cars, t.car_changes.where("action = 'edit'"), as_of)
+
+
 # --- loading, export and SQL --------------------------------------------------------------
 
 def load_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import billing, changes, nightly, payments
+from fleetlake.operators.account_changes import apply_account_changes
 from fleetlake.operators.booking_changes import apply_booking_changes
+from fleetlake.operators.fleet_changes import apply_fleet_changes
 from fleetlake.plans.webhook import merge_rows, webhook_run
 from fleetlake.schemas import SHOP_TABLES, TABLES
 from fleetlake.sources import storage
@@ -113,6 +115,20 @@ def run_booking_changes(spark: SparkSession, root: str, out_root: str, as_of: dt
     }), out_root)
 
 
+def run_account_changes(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -> str:
+    """Edits of accounts and sign-ins in the order made: the new users table, and refused changes with a reason."""
+    t = Tables(spark, root)
+    done = apply_account_changes(t.account_changes, t.users, as_of)
+    return storage.write_snapshot(_complete(t, {"users": done.users, "refused_account_changes": done.refused}), out_root)
+
+
+def run_fleet_changes(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -> str:
+    """New, edited and removed cars in the order made, with all that goes with a removed car; refused changes with a reason."""
+    t = Tables(spark, root)
+    done = apply_fleet_changes(t.car_changes, {n: t[n] for n in ("cars", "bookings", "payments", "reviews")}, as_of)
+    return storage.write_snapshot(_complete(t, done.tables | {"refused_car_changes": done.refused}), out_root)
+
+
 def run_ingest(spark: SparkSession, root: str, out_root: str) -> str:
     """The feed parsed: applied events appended to the gateway log, rejects written.
 

@@ -101,6 +101,25 @@ BOOKING_CHANGES = _schema(
     ("paid_date", DateType()), ("changed_at", TS),
 )
 
+CAR_STATUS_LOG = _schema(
+    ("id", LongType()), ("car_id", LongType()), ("status", StringType()), ("changed_at", TS),
+)
+
+ACCOUNT_CHANGES = _schema(
+    ("seq", LongType()), ("user_id", LongType()), ("action", StringType()), ("name", StringType()),
+    ("email", StringType()), ("national_id", StringType()), ("phone", StringType()),
+    ("address", StringType()), ("birth_date", DateType()), ("role", StringType()),
+    ("status", StringType()), ("photo", StringType()), ("changed_at", TS),
+)
+
+CAR_CHANGES = _schema(
+    ("seq", LongType()), ("car_id", LongType()), ("action", StringType()), ("brand", StringType()),
+    ("model", StringType()), ("model_year", IntegerType()), ("plate", StringType()),
+    ("car_type", StringType()), ("transmission", StringType()), ("seats", IntegerType()),
+    ("daily_rate", MONEY), ("description", StringType()), ("image", StringType()),
+    ("status", StringType()), ("changed_at", TS),
+)
+
 # Body of a gateway notification: every value is read as text and cast later.
 NOTIFICATION_BODY = _schema(
     ("order_id", StringType()), ("transaction_status", StringType()),
@@ -122,6 +141,9 @@ TABLES = {
     "booking_requests": BOOKING_REQUESTS,
     "signups": SIGNUPS,
     "booking_changes": BOOKING_CHANGES,
+    "car_status_log": CAR_STATUS_LOG,
+    "account_changes": ACCOUNT_CHANGES,
+    "car_changes": CAR_CHANGES,
 }
 
 # Columns a row of each stored table may not leave empty.

@@ -71,3 +71,15 @@ class Tables:
     @cached_property
     def booking_changes(self) -> DataFrame:
         return read_table(self.spark, self.root, "booking_changes")
+
+    @cached_property
+    def car_status_log(self) -> DataFrame:
+        return read_table(self.spark, self.root, "car_status_log")
+
+    @cached_property
+    def account_changes(self) -> DataFrame:
+        return read_table(self.spark, self.root, "account_changes")
+
+    @cached_property
+    def car_changes(self) -> DataFrame:
+        return read_table(self.spark, self.root, "car_changes")
