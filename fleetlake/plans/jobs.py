@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import (
-    account_changes, availability, billing, booking_changes, changes, fleet_changes, joins, nightly, payments, quality, reports, search,
+    account_changes, accounting, availability, billing, booking_changes, changes, demand, fleet_changes, joins, links, nightly, overlaps,
+    payments, quality, reports, search,
 )
 from fleetlake.plans import sql, webhook
 from fleetlake.sources import export, load, notifications, storage
@@ -615,3 +616,45 @@ def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
     """Per month of account creation: customers with a paid booking, and how many booked again soon."""
     t = Tables(spark, root)
     return reports.repeat_customers(t.users, t.bookings)
+
+
+def car_type_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per car type and week: booking requests, refused ones and available cars."""
+    t = Tables(spark, root)
+    return demand.car_type_demand(t.booking_requests, t.cars, t.car_status_log)
+
+
+def fleet_need(spark: SparkSession, root: str) -> DataFrame:
+    """Per car type and month: the most cars out on one day against the cars owned."""
+    t = Tables(spark, root)
+    return demand.fleet_need(t.bookings, t.cars)
+
+
+def double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Paid bookings whose car is taken by one that was paid earlier."""
+    return overlaps.double_bookings(Tables(spark, root).bookings)
+
+
+# --- customers and accounts -------------------------------------------------------------------------
+
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Users and sign-ups that share an email, national id or phone, directly or in a chain."""
+    t = Tables(spark, root)
+    return links.linked_accounts(t.users, t.signups)
+
+
+def review_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rating count and mean of every car."""
+    t = Tables(spark, root)
+    return reports.review_summary(t.cars, t.reviews, t.bookings)
+
+
+def earned_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: revenue booked, revenue earned, and the balance still to be earned."""
+    return accounting.earned_revenue(Tables(spark, root).bookings)
+
+
+def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings whose paid total disagrees with the payment ledger."""
+    t = Tables(spark, root)
+    return accounting.ledger_reconciliation(t.bookings, t.payments)

@@ -127,3 +127,7 @@ ORACLE_CASES.update({
 ORACLE_CASES.update({
     "repeat_customers": (jobs.repeat_customers, reports.REPEAT_CUSTOMERS_SQL),
 })
+
+ORACLE_CASES.update({
+    "review_summary": (jobs.review_summary, reports.REVIEW_SUMMARY_SQL),
+})
