@@ -7,55 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.links import components
 from fleetlake.sources import storage
 
 
-def _state(edges: DataFrame) -> tuple:
-    mark = F.xxhash64("node", "root").cast("decimal(20,0)")
-    return tuple(edges.agg(F.count("*"), F.sum(mark)).first())
-
-
-def _hooked(edges: DataFrame, smaller_only: bool) -> DataFrame:
-    """Hangs every neighbour of a node on the smallest value next to that node.
-
-    ``edges`` has node > root. Neighbours on one side only are moved: the larger
-    ones with all neighbours' minimum, or the smaller ones with their own.
-    """
-    both = edges if smaller_only else edges.unionAll(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-    least = storage.stored(both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least")), "links")
-    moved = both.join(least, "node")
-    if smaller_only:
-        moved = moved.select(F.col("root").alias("node"), F.col("least").alias("root")).unionAll(
-            least.select("node", F.col("least").alias("root")))
-    else:
-        moved = moved.where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
-    return moved.where("node > root").distinct()
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """The smallest node reachable from every node that has an edge.
-
-    ``edges`` has two columns of one ordered type; nulls and loops are ignored.
-    Returns node, root for every node that isn't itself the smallest of its
-    component. Alternating hooking steps halve the distance to the root, so the
-    number of passes grows with the logarithm of the longest chain. Every pass
-    is a grouping and a join on nodes; a node with very many neighbours is
-    reduced before the shuffle and split by Spark's skew handling, which needs
-    the minima as a table of their own. Only a count
-    and a checksum of each pass reach the driver.
-    """
-    a, b = (F.col(c) for c in edges.columns[:2])
-    now = storage.stored(
-        edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(), "links")
-    state = _state(now)
-    while state[0]:
-        now = storage.stored(_hooked(_hooked(now, False), True), "links")
-        before, state = state, _state(now)
-        if state == before:
-            break
-    return now
-
-
 def bucket_groups(
     bucketed: DataFrame,
     alike: Callable[[str, str], Column],
