@@ -22,6 +22,7 @@ from fleetlake.schemas import SHOP_TABLES, TABLES
 from fleetlake.sources import storage
 from fleetlake.sources.storage import path_exists
 from fleetlake.sources.tables import Tables, table_path
+from fleetlake.streaming import feed, ledger
 
 
 def _complete(t: Tables, changed: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -151,6 +152,16 @@ def run_ingest(spark: SparkSession, root: str, out_root: str) -> str:
     }), out_root)
 
 
+def run_payment_ledger(spark: SparkSession, root: str, out_root: str, feed_folder: str, state: str, as_of: dt.datetime) -> str:
+    """Reads what is new in the feed since the last run and adds the ledger entries owed for it to payments.
+
+    ``state`` is the folder in which the stream keeps its place and its entries. A rerun adds nothing.
+    """
+    t = Tables(spark, root)
+    ledger.stream_payment_ledger(feed.read_feed(spark, feed_folder), t.bookings, t.payments, f"{state}/out", f"{state}/checkpoint")
+    return storage.write_snapshot(_complete(t, {"payments": ledger.with_appended(t.payments, f"{state}/out", as_of)}), out_root)
+
+
 def run_backfill_payments(spark: SparkSession, root: str, out_root: str, entries: DataFrame,
                           as_of: dt.datetime) -> str:
     """Ledger entries (booking_id, transaction_id, status) the ledger lacks are added; existing ones re-stamped.

@@ -1,13 +1,19 @@
 """Streams over a feed split into several files equal the batch jobs, across a restart."""
 
+import datetime as dt
+import json
 import os
+from decimal import Decimal
 
 import pytest
+from frames import frame
 from pyspark.sql import functions as F
 
 from oracle import rows_of_spark
 
 from fleetlake.operators import payments
+from fleetlake.plans import runs
+from fleetlake.schemas import NOTIFICATIONS
 from fleetlake.sources import notifications
 from fleetlake.sources.tables import Tables
 from fleetlake.streaming import expiry, feed, gateway_log, ledger, payment_state
@@ -99,7 +105,7 @@ def test_payment_ledger_stream(spark, split_feed, scratch):
     batch = payments.payment_ledger(notifications.parse_notifications(t.notifications), t.bookings, t.payments)
     appended = ledger.appended_entries(spark, out)
     assert _same(appended, batch)
-    raw = feed.committed(spark, out)
+    raw = feed.committed(spark, f"{out}/entries")
     assert raw.count() == raw.select("booking_id", "transaction_id").distinct().count()
 
 
@@ -162,3 +168,25 @@ def test_replayed_batch_commits_once(spark, scratch):
     feed.commit_batch(rows.limit(1), f"{scratch}/store", 1)
     got = sorted((r.batch_id, r.k) for r in feed.committed(spark, f"{scratch}/store").collect())
     assert got == [(0, 1), (0, 2), (1, 1)]
+
+
+def test_late_notification_adds_no_second_entry(spark, scratch):
+    """Two made-up payments; a notification with a lower seq, a retry and a copy arrive after the first entry was stored."""
+    bookings = frame(spark, "bookings", [dict(id=1, code="RENT-1", total=Decimal(70)), dict(id=2, code="RENT-2", total=Decimal(90))])
+    tables = {"bookings": bookings, "payments": frame(spark, "payments", [dict(id=7, booking_id=2, transaction_id="old")])}
+    for name, df in tables.items():
+        df.write.parquet(f"{scratch}/shop/{name}.parquet")
+
+    def deliver(*events):
+        rows = [(seq, dt.datetime(2024, 5, seq), json.dumps({"order_id": code, "transaction_status": "settlement", "transaction_id": t, "bank": f"b{seq}"}))
+                for seq, code, t in events]
+        spark.createDataFrame(rows, NOTIFICATIONS).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        folder = runs.run_payment_ledger(spark, f"{scratch}/shop", f"{scratch}/snaps", f"{scratch}/feed", f"{scratch}/state", dt.datetime(2024, 6, 1))
+        return sorted((p.booking_id, p.transaction_id or "", p.bank or "", p.amount) for p in spark.read.parquet(f"{folder}/payments.parquet").collect())
+
+    old = (2, "old", "", None)
+    assert deliver((9, "rent-1", "t"), (8, "RENT-2", "old")) == [(1, "t", "b9", 70), old]
+    assert deliver((5, "RENT-1", "t"), (9, "rent-1", "t"), (12, "RENT-1", "t"), (11, "RENT-2", None)) == [(1, "t", "b5", 70), (2, "", "b11", 90), old]
+    assert deliver((7, "RENT-1", "t"), (10, "RENT-2", None)) == [(1, "t", "b5", 70), (2, "", "b10", 90), old]
+    stored = feed.committed(spark, f"{scratch}/state/out/entries")
+    assert stored.count() == stored.select("booking_id", "transaction_id").distinct().count() == 2
