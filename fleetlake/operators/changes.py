@@ -21,7 +21,7 @@ from fleetlake.operators.billing import booking_code
 from fleetlake.operators.payments import apply_folded, fold_writes
 from fleetlake.operators.quality import MAX_RENTAL_DAYS, cleansed_candidates, user_rule_array
 from fleetlake.schemas import MONEY, TABLES, TS
-from fleetlake.sources.storage import cut_lineage
+from fleetlake.sources.storage import cut_lineage, stored
 
 # Values a new row takes when the batch leaves the column out.
 DEFAULTS = {
@@ -49,8 +49,9 @@ def append_rows(table: str, existing: DataFrame, rows: DataFrame, as_of: dt.date
     """The next snapshot of ``table``: ``existing`` plus ``rows`` with defaults, ids and times.
 
     ``rows`` carries a ``seq`` column and any subset of the table's columns.
-    Omitted columns take their default, or null; ids continue after the
-    largest existing id; created_at and updated_at default to ``as_of``.
+    Omitted columns take their default, or null, while nulls in the batch stay
+    null; ids continue after the largest existing id; created_at and updated_at
+    default to ``as_of``.
     """
     schema = TABLES[table]
     defaults = {**DEFAULTS.get(table, {}), "created_at": as_of, "updated_at": as_of}
@@ -60,8 +61,6 @@ def append_rows(table: str, existing: DataFrame, rows: DataFrame, as_of: dt.date
         name = field.name
         if name in with_ids.columns:
             value = F.col(name)
-            if name in defaults:
-                value = F.coalesce(value, F.lit(defaults[name]))
         elif name in defaults:
             value = F.lit(defaults[name])
         else:
@@ -285,6 +284,24 @@ class NewBookings:
     rejected: DataFrame
 
 
+def _free_codes(rows: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Gives every new booking a code that no other one has, ignoring case.
+
+    The code comes from the id. Where a stored booking of that day has it, or another
+    new one with a smaller id, the next suffix is tried.
+    """
+    stored_codes = bookings.select(F.lower("code").alias("_code")).distinct().withColumn("_taken", F.lit(True))
+    rows = stored(rows.withColumn("_try", F.lit(0).cast("long")), "codes")
+    while True:
+        coded = rows.withColumn("code", booking_code(F.col("booked_at"), F.col("id") + F.col("_try"))).withColumn("_code", F.lower("code"))
+        first = coded.groupBy("_code").agg(F.min("id").alias("_first"))
+        checked = coded.join(stored_codes, "_code", "left").join(first, "_code").withColumn(
+            "_taken", F.coalesce("_taken", F.col("id") != F.col("_first")))
+        if checked.where("_taken").isEmpty():
+            return coded.drop("_code", "_try")
+        rows = stored(checked.withColumn("_try", F.col("_try") + F.col("_taken").cast("long")).select(*rows.columns), "codes")
+
+
 def create_bookings(requests: DataFrame, cars: DataFrame, bookings: DataFrame) -> NewBookings:
     """Prices and accepts booking requests; per car only the lowest valid seq wins."""
     r = requests.select(
@@ -309,9 +326,10 @@ def create_bookings(requests: DataFrame, cars: DataFrame, bookings: DataFrame) -
     losers = valid.join(first, "seq", "left_anti").select("seq", F.lit("car_taken").alias("reason"))
     rejected = r.where(F.col("reason").isNotNull()).select("seq", "reason").unionByName(losers)
     base = bookings.agg(F.coalesce(F.max("id"), F.lit(0)))
-    accepted = winners.withColumn("id", base.scalar() + F.col("seq")).select(
-        "seq", "id", booking_code(F.col("requested_at"), F.col("id")).alias("code"), "user_id", "car_id",
-        "start_date", "end_date", "days", "total", F.col("requested_at").alias("booked_at"),
+    winners = winners.withColumns({"id": base.scalar() + F.col("seq"), "booked_at": F.col("requested_at")})
+    accepted = _free_codes(winners, bookings).select(
+        "seq", "id", "code", "user_id", "car_id",
+        "start_date", "end_date", "days", "total", "booked_at",
         F.lit("pending").alias("status"), F.lit("pending").alias("payment_status"), "pickup", "notes",
     )
     return NewBookings(accepted=accepted, rejected=rejected)

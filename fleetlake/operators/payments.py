@@ -248,6 +248,19 @@ def sync_gateway_snapshot(answers: DataFrame, bookings: DataFrame) -> DataFrame:
     return apply_notifications(answers, bookings)
 
 
+def _open_payments(bookings: DataFrame) -> DataFrame:
+    """Unpaid bookings that have a gateway transaction."""
+    return bookings.where(
+        F.coalesce(F.col("payment_status") != "paid", F.lit(True)) & F.col("gateway_transaction_id").isNotNull())
+
+
+def match_open_payments(answers: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Answers for the transactions of unpaid bookings, with the booking's id, car and total."""
+    open_ = _open_payments(bookings).select(
+        F.col("gateway_transaction_id").alias("transaction_id"), F.col("id").alias("booking_id"), "car_id", F.col("total").alias("booking_total"))
+    return answers.join(open_, "transaction_id")
+
+
 CHECK_COLUMNS = ["payment_status", "status", "gateway_status", "payment_type", "bank", "va_number",
                  "transaction_time", "settlement_time", "paid_at"]
 
@@ -258,9 +271,7 @@ def check_open_payments(answers: DataFrame, bookings: DataFrame) -> DataFrame:
     ``answers`` holds one event per transaction_id.
     """
     st = F.col("transaction_status")
-    open_ = bookings.where(
-        F.coalesce(F.col("payment_status") != "paid", F.lit(True)) & F.col("gateway_transaction_id").isNotNull()
-    )
+    open_ = _open_payments(bookings)
     a = answers.where(st.isin(*OK_STATUSES, *BAD_STATUSES)).select(
         F.col("transaction_id").alias("gateway_transaction_id"),
         F.col("transaction_status").alias("_st"), F.col("payment_type").alias("_pt"),

@@ -15,32 +15,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.text import contains_any, dropped, equals_arg
-from fleetlake.operators.ranking import number_rows, top_per_group
+from fleetlake.operators.ranking import number_rows, top_k, top_per_group
 
 PAGE_SIZE = 10
 
 
-def page_window(ranked: DataFrame, page: int, size: int = PAGE_SIZE, position: str = "position") -> DataFrame:
-    """Rows of one 1-based page of a ranked list."""
-    lo = size * (page - 1) + 1
-    return ranked.where(F.col(position).between(lo, size * page))
-
-
 def page_count(total: Column, size: int = PAGE_SIZE) -> Column:
     """``ceil(total / size)`` in integer arithmetic."""
     return ((total + F.lit(size - 1)) / F.lit(size)).cast("long")
 
 
-def page_counts(df: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    """One row: matching rows and the number of pages of ``size`` rows."""
-    return df.agg(F.count(F.lit(1)).cast("long").alias("total")).withColumn(
-        "pages", page_count(F.col("total"), size)
-    )
-
-
 def paginate(df: DataFrame, order: list[Column], page: int, size: int = PAGE_SIZE) -> DataFrame:
-    """One page by LIMIT and OFFSET; planned as a bounded top-k of ``page * size`` rows."""
-    return df.orderBy(*order).offset(size * (page - 1)).limit(size)
+    """One 1-based page with each row's ``position``, and the number of all rows and pages.
+
+    Tasks keep at most ``page * size`` rows each, and all rows are counted apart, so
+    nothing is sorted or stored for the pages that aren't asked for.
+    """
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return top_k(df, order, size * page, "position").where(F.col("position") > size * (page - 1)).withColumns(
+        {"total_matches": total, "total_pages": page_count(total, size)})
 
 
 # --- customer catalogue -------------------------------------------------------
@@ -82,13 +75,11 @@ def catalog_search(cars: DataFrame, **filters) -> DataFrame:
 def catalog_page(cars: DataFrame, page: int, size: int = PAGE_SIZE, **filters) -> DataFrame:
     """One catalogue page with match count, page count and the car types on offer."""
     matches = catalog_filter(cars, **filters).select("id", "brand", "model", "daily_rate")
-    ranked = number_rows(matches, [], _cheapest(), "position", group_size="total_matches")
     types = cars.where((F.col("status") == "available") & F.col("car_type").isNotNull()).agg(
         F.array_sort(F.collect_set("car_type"))
     )
-    return page_window(ranked, page, size).select(
-        "id", "brand", "model", "daily_rate", "position", "total_matches",
-        page_count(F.col("total_matches"), size).alias("total_pages"),
+    return paginate(matches, _cheapest(), page, size).select(
+        "id", "brand", "model", "daily_rate", "position", "total_matches", "total_pages",
         types.scalar().alias("car_types"),
     )
 
@@ -181,10 +172,7 @@ def booking_search_page(bookings: DataFrame, users: DataFrame, cars: DataFrame,
                         size: int = PAGE_SIZE, **filters) -> DataFrame:
     """One page of the administrators' booking list with match and page counts."""
     matches = booking_filter(bookings, users, cars, **filters).select("id", "code", "booked_at")
-    ranked = number_rows(matches, [], _newest_booked(), "position", group_size="total_matches")
-    return page_window(ranked, page, size).select(
-        "id", "code", "position", "total_matches", page_count(F.col("total_matches"), size).alias("total_pages")
-    )
+    return paginate(matches, _newest_booked(), page, size).select("id", "code", "position", "total_matches", "total_pages")
 
 
 def customer_bookings(bookings: DataFrame, cars: DataFrame, user_id: int | None = None,

@@ -340,7 +340,8 @@ def foreign_key_audit(spark: SparkSession, root: str) -> DataFrame:
 # --- payment notifications ---------------------------------------------------------
 
 def _events(t: Tables) -> DataFrame:
-    return notifications.parse_notifications(t.notifications)
+    """The feed's events without their raw bodies, repeated deliveries included, for results that repeats don't change."""
+    return notifications.parse_notifications(t.notifications, dedupe=False).drop("payload")
 
 
 def ingest_notifications(spark: SparkSession, root: str) -> DataFrame:
@@ -609,7 +610,7 @@ def payment_latency(spark: SparkSession, root: str) -> DataFrame:
 def gateway_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival date: usable notifications by status group and how many name a now-paid booking."""
     t = Tables(spark, root)
-    return reports.gateway_funnel(_events(t), t.bookings)
+    return reports.gateway_funnel(_events(t).dropDuplicates(["seq"]), t.bookings)
 
 
 def repeat_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -13,13 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.status import BAD_STATUSES, OK_STATUSES, WAIT_STATUSES
 from fleetlake.operators import billing, changes, nightly, payments
 from fleetlake.operators.account_changes import apply_account_changes
 from fleetlake.operators.booking_changes import apply_booking_changes
 from fleetlake.operators.fleet_changes import apply_fleet_changes
-from fleetlake.plans.webhook import merge_rows, webhook_run
+from fleetlake.plans.webhook import GatewayRun, gateway_updates_run, merge_rows, open_payments_run, status_sync_run, webhook_run
 from fleetlake.schemas import SHOP_TABLES, TABLES
-from fleetlake.sources import storage
+from fleetlake.sources import notifications, storage
 from fleetlake.sources.storage import path_exists
 from fleetlake.sources.tables import Tables, table_path
 from fleetlake.streaming import feed, ledger
@@ -53,6 +54,32 @@ def run_webhook(spark: SparkSession, root: str, out_root: str, as_of: dt.datetim
     }), out_root)
 
 
+def _save_gateway_run(t: Tables, out_root: str, run: GatewayRun, **more: DataFrame) -> str:
+    tables = {"bookings": run.bookings, "payments": run.payments, "cars": run.cars}
+    return storage.write_snapshot(_complete(t, tables | more), out_root)
+
+
+def run_gateway_updates(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -> str:
+    """The feed by the stored update procedure's rules; every event is logged."""
+    t = Tables(spark, root)
+    events = storage.cut_lineage(notifications.parse_notifications(t.notifications))
+    run = gateway_updates_run(events, t.bookings, t.payments, t.cars, as_of)
+    logs = t.gateway_logs.unionByName(notifications.append_gateway_log(t.gateway_logs, events))
+    return _save_gateway_run(t, out_root, run, gateway_logs=logs)
+
+
+def run_status_sync(spark: SparkSession, root: str, out_root: str, answers: DataFrame, as_of: dt.datetime) -> str:
+    """The gateway's answers, one event per order_id, applied to all bookings."""
+    t = Tables(spark, root)
+    return _save_gateway_run(t, out_root, status_sync_run(answers, t.bookings, t.payments, t.cars, as_of))
+
+
+def run_open_payments_check(spark: SparkSession, root: str, out_root: str, answers: DataFrame, as_of: dt.datetime) -> str:
+    """The gateway's answers, one event per transaction_id, applied to unpaid bookings."""
+    t = Tables(spark, root)
+    return _save_gateway_run(t, out_root, open_payments_run(answers, t.bookings, t.payments, t.cars, as_of))
+
+
 def run_create_bookings(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -> str:
     """Accepted requests appended to bookings, their cars held, rejects and checkout payloads written."""
     t = Tables(spark, root)
@@ -137,9 +164,6 @@ def run_ingest(spark: SparkSession, root: str, out_root: str) -> str:
     nothing: log rows are matched on their identity (code, transaction,
     status, time and payload) before ids are assigned.
     """
-    from fleetlake.functions.status import BAD_STATUSES, OK_STATUSES, WAIT_STATUSES
-    from fleetlake.sources import notifications
-
     t = Tables(spark, root)
     events = notifications.parse_notifications(t.notifications)
     applied = payments.match_bookings(events, t.bookings).where(

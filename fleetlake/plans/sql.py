@@ -5,7 +5,7 @@ the session catalogue and defines SQL functions over them:
 
 * scalar: ``booking_code_for(booked_at, id)``, ``user_total_spent(user_id)``,
   ``payment_status_of(code)``, ``car_is_free(car_id, start, end)``;
-* table: ``daily_stats_on(date)`` (no row for a date without bookings), ``monthly_revenue_report(year, month)``,
+* table: ``daily_stats_on(date)`` (zeros for a date without bookings), ``monthly_revenue_report(year, month)``,
   ``payment_token_of(code)``, ``gateway_report_between(start, end)``.
 
 All are SQL functions, so Catalyst inlines and optimizes them like any query;
@@ -23,6 +23,7 @@ VIEWS = {
     "successful_payments_view": lambda t: joins.successful_payments(t["bookings"], t["users"], t["cars"], t["payments"]),
     "gateway_transactions_view": lambda t: joins.gateway_transactions(t["bookings"], t["users"], t["cars"],
                                                                       t["gateway_logs"]),
+    "gateway_report_view": lambda t: joins.gateway_report(t["bookings"], t["users"], t["cars"], t["gateway_logs"]),
     "chat_messages_view": lambda t: joins.chat_messages(t["messages"], t["users"]),
 }
 
@@ -43,14 +44,14 @@ FUNCTIONS = [
               WHERE car_id = cid AND payment_status = 'paid' AND status IS NOT NULL
                 AND status NOT IN ('cancelled', 'completed') AND start_date <= e AND end_date >= s""",
     """CREATE OR REPLACE TEMPORARY FUNCTION daily_stats_on(d DATE)
-       RETURNS TABLE (booking_date DATE, total_orders BIGINT, total_customers BIGINT,
+       RETURNS TABLE (total_orders BIGINT, total_customers BIGINT,
                       total_revenue DECIMAL(20,2), cars_rented BIGINT, pending_payments BIGINT,
                       failed_payments BIGINT)
-       RETURN SELECT to_date(booked_at), count(id), count(DISTINCT user_id),
+       RETURN SELECT count(id), count(DISTINCT user_id),
                      CAST(coalesce(sum(CASE WHEN payment_status = 'paid' THEN total END), 0) AS DECIMAL(20,2)),
                      count(DISTINCT CASE WHEN payment_status = 'paid' THEN car_id END),
                      count_if(payment_status = 'pending'), count_if(payment_status = 'failed')
-              FROM bookings WHERE to_date(booked_at) = d GROUP BY to_date(booked_at)""",
+              FROM bookings WHERE to_date(booked_at) = d""",
     """CREATE OR REPLACE TEMPORARY FUNCTION monthly_revenue_report(y INT, m INT)
        RETURNS TABLE (day INT, order_count BIGINT, daily_revenue DECIMAL(20,2), successful_payments BIGINT,
                       pending_payments BIGINT, failed_payments BIGINT)
@@ -68,10 +69,11 @@ FUNCTIONS = [
        RETURN SELECT code, gateway_token, payment_status, total, gateway_transaction_id FROM bookings
               WHERE code = c""",
     """CREATE OR REPLACE TEMPORARY FUNCTION gateway_report_between(s DATE, e DATE)
-       RETURNS TABLE (code STRING, booked_at TIMESTAMP_NTZ, customer_name STRING, car_brand STRING,
-                      log_status STRING, notification_time TIMESTAMP_NTZ)
-       RETURN SELECT code, booked_at, customer_name, car_brand, log_status, notification_time
-              FROM gateway_transactions_view WHERE to_date(booked_at) BETWEEN s AND e""",
+       RETURNS TABLE (code STRING, booked_at TIMESTAMP_NTZ, customer_name STRING, customer_email STRING, car_brand STRING,
+                      car_model STRING, total DECIMAL(10,2), payment_status STRING, payment_type STRING, bank STRING,
+                      gateway_transaction_id STRING, transaction_time TIMESTAMP_NTZ, settlement_time TIMESTAMP_NTZ,
+                      log_status STRING, fraud_status STRING, notification_time TIMESTAMP_NTZ)
+       RETURN SELECT * FROM gateway_report_view WHERE to_date(booked_at) BETWEEN s AND e""",
 ]
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.status import BAD_STATUSES, OK_STATUSES, WAIT_STATUSES
 from fleetlake.operators import payments as pay
+from fleetlake.operators.changes import steps_to_terminal
 from fleetlake.schemas import TS
 from fleetlake.sources import notifications as feed_io
 from fleetlake.sources.storage import cut_lineage
@@ -94,3 +95,49 @@ def webhook_run(feed: DataFrame, bookings: DataFrame, payments: DataFrame, cars:
         rejected_events=pay.rejected_events(events, bookings),
         touched=touched.select("code", *pay.STATE_COLUMNS),
     )
+
+
+@dataclass
+class GatewayRun:
+    """``changed``: the bookings an answer or event applied to. The other tables are complete new versions."""
+
+    changed: DataFrame
+    bookings: DataFrame
+    payments: DataFrame
+    cars: DataFrame
+
+
+def _gateway_run(changed: DataFrame, entries: DataFrame, car_status: DataFrame, bookings: DataFrame, payments: DataFrame,
+                 cars: DataFrame, as_of: dt.datetime) -> GatewayRun:
+    changed = cut_lineage(changed)
+    return GatewayRun(
+        changed=changed,
+        bookings=merge_rows(bookings, changed, "code", [c for c in changed.columns if c != "code"], as_of),
+        payments=payments.unionByName(pay.ledger_with_ids(entries, payments, as_of), allowMissingColumns=True),
+        cars=merge_rows(cars, car_status, "id", ["status"], as_of, updates_key="car_id"),
+    )
+
+
+def gateway_updates_run(events: DataFrame, bookings: DataFrame, payments: DataFrame, cars: DataFrame, as_of: dt.datetime) -> GatewayRun:
+    """Events by the update procedure's rules, with ledger entries; a booking that ends on the way frees its car."""
+    statuses = pay.match_bookings(events, bookings).select("booking_id", "seq", pay.procedure_writes()["status"][1].alias("status"))
+    freed = steps_to_terminal(statuses, bookings).where("car_freed").join(
+        bookings.select(F.col("id").alias("booking_id"), "car_id"), "booking_id").select("car_id", F.lit("available").alias("status")).distinct()
+    return _gateway_run(pay.apply_gateway_updates(events, bookings), pay.payment_ledger_with_seq(events, bookings, payments), freed,
+                        bookings, payments, cars, as_of)
+
+
+def status_sync_run(answers: DataFrame, bookings: DataFrame, payments: DataFrame, cars: DataFrame, as_of: dt.datetime) -> GatewayRun:
+    """The gateway's current answer per order applied to every booking, with ledger entries and car status."""
+    return _gateway_run(pay.sync_gateway_snapshot(answers, bookings), pay.payment_ledger_with_seq(answers, bookings, payments),
+                        pay.car_status_from_payments(answers, bookings, cars), bookings, payments, cars, as_of)
+
+
+def open_payments_run(answers: DataFrame, bookings: DataFrame, payments: DataFrame, cars: DataFrame, as_of: dt.datetime) -> GatewayRun:
+    """The gateway's answer per transaction applied to unpaid bookings, with ledger entries and car status."""
+    matched = pay.match_open_payments(answers, bookings)
+    entries = pay.owed_entries(matched.where(F.col("transaction_status").isin(*OK_STATUSES)), payments, "seq", F.lit("success"), "settlement_time")
+    # A transaction may belong to several bookings, so new ids follow the booking, not the event.
+    entries = entries.withColumn("seq", F.col("booking_id"))
+    return _gateway_run(pay.check_open_payments(answers, bookings), entries, pay.car_status_from_events(matched, cars, "seq"),
+                        bookings, payments, cars, as_of)

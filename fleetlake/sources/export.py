@@ -1,7 +1,7 @@
 """JSON documents per user and per booking, for downstream systems.
 
 Users carry their profile and paid totals and no credentials; bookings carry
-their details and first successful ledger entry.  Documents are built with
+their details, customer, car and first successful ledger entry.  Documents are built with
 ``to_json(struct(...))`` in the JVM and written as JSON lines.
 """
 
@@ -26,11 +26,12 @@ def user_documents(users: DataFrame, bookings: DataFrame) -> DataFrame:
     )
 
 
-def booking_documents(bookings: DataFrame, cars: DataFrame, payments: DataFrame) -> DataFrame:
+def booking_documents(bookings: DataFrame, users: DataFrame, cars: DataFrame, payments: DataFrame) -> DataFrame:
+    customer = users.select(F.col("id").alias("user_id"), F.struct("name", "email", "phone", "address").alias("customer"))
     car = F.struct("brand", "model", "plate", "car_type", "daily_rate").alias("car")
     cars_doc = cars.select(F.col("id").alias("car_id"), car)
     ledger = first_success_entry(payments)
-    j = bookings.join(cars_doc, "car_id", "left").join(ledger, bookings["id"] == ledger["booking_id"], "left")
+    j = bookings.join(cars_doc, "car_id", "left").join(customer, "user_id", "left").join(ledger, bookings["id"] == ledger["booking_id"], "left")
     payment = F.when(F.col("ledger_id").isNotNull(), F.struct(
         F.col("ledger_id").alias("id"), F.col("ledger_status").alias("status"), F.col("ledger_paid_at").alias("paid_at")
     ))
@@ -38,13 +39,13 @@ def booking_documents(bookings: DataFrame, cars: DataFrame, payments: DataFrame)
               "payment_status", "payment_method", "paid_at"]
     return j.select(
         F.lit("booking").alias("kind"), F.col("id").alias("key"),
-        F.to_json(F.struct(*[F.col(c) for c in fields], "car", payment.alias("payment"))).alias("document"),
+        F.to_json(F.struct(*[F.col(c) for c in fields], "customer", "car", payment.alias("payment"))).alias("document"),
     )
 
 
 def export_documents(users: DataFrame, bookings: DataFrame, cars: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per document: kind ('user' or 'booking'), key and the JSON text."""
-    return user_documents(users, bookings).unionByName(booking_documents(bookings, cars, payments))
+    return user_documents(users, bookings).unionByName(booking_documents(bookings, users, cars, payments))
 
 
 def write_documents(documents: DataFrame, path: str) -> None:

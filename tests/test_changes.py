@@ -5,8 +5,11 @@ Rows built in these tests are made up for them.
 
 import datetime as dt
 import os
+import re
+from decimal import Decimal
 
 from frames import frame
+from pyspark.sql import functions as F
 
 from fleetlake.operators import changes, quality
 from fleetlake.sources import load, storage
@@ -96,6 +99,18 @@ def test_append_rows_fills_defaults(spark):
     assert out["C"].id == 43 and out["B"].id == 47
     assert out["B"].role == "customer" and out["B"].status == "active" and out["B"].created_at == AS_OF
     assert out["A"].role is None
+    kept = changes.append_rows("users", users, rows.withColumn("status", F.lit(None).cast("string")), AS_OF).collect()
+    assert {(r.status, r.role) for r in kept if r.id > 40} == {(None, "customer")}
+
+
+def test_new_bookings_get_codes_that_nobody_has(spark):
+    at = dt.datetime(2024, 5, 1)
+    bookings = frame(spark, "bookings", [dict(id=10, code="RENT-20240501-00000B"), dict(id=9, code="rent-20240501-00000c")])
+    cars = frame(spark, "cars", [dict(id=i, status="available", daily_rate=Decimal(5)) for i in (1, 2, 3)])
+    requests = frame(spark, "booking_requests", [dict(seq=i, car_id=i, start_date="2024-05-03", end_date="2024-05-04", requested_at=at) for i in (1, 2, 3)])
+    codes = {r.seq: r.code for r in changes.create_bookings(requests, cars, bookings).accepted.collect()}
+    assert len({c.lower() for c in codes.values()} - {"rent-20240501-00000b", "rent-20240501-00000c"}) == 3
+    assert all(re.fullmatch("RENT-20240501-[0-9A-F]{6}", c) for c in codes.values())
 
 
 def test_stamp_updates(spark):
@@ -109,7 +124,7 @@ def test_stamp_updates(spark):
 
 
 def test_accepted_cars_refuse_plates(spark):
-    from decimal import Decimal
+
 
     cars = frame(spark, "cars", [{"id": 5, "brand": "A", "model": "B", "plate": "B 1234 CD", "status": "rented"}])
     fresh = spark.createDataFrame(

@@ -163,11 +163,10 @@ def test_payment_latency_close_to_exact(spark, data_dir):
 
 def test_paging_helpers(spark):
     df = spark.createDataFrame([(i, i % 7) for i in range(1, 24)], "id long, v long")
-    counts = search.page_counts(df).first()
-    assert (counts.total, counts.pages) == (23, 3)
-    page = [r.id for r in search.paginate(df, [F.col("v").desc(), F.col("id").asc()], 3).collect()]
+    page = search.paginate(df, [F.col("v").desc(), F.col("id").asc()], 3).collect()
+    assert [(r.position, r.total_matches, r.total_pages) for r in page] == [(i, 23, 3) for i in (21, 22, 23)]
     ordered = sorted(range(1, 24), key=lambda i: (-(i % 7), i))
-    assert page == ordered[20:30]
+    assert [r.id for r in page] == ordered[20:30]
     assert search.paginate(df, [F.col("id").asc()], 4).count() == 0
 
 

@@ -20,5 +20,6 @@ def test_documents(spark, data_dir, scratch):
         assert d["order_count"] == clv[key].order_count
     booking = json.loads(docs.where("kind = 'booking'").first().document)
     assert {"code", "car", "total"} <= set(booking)
+    assert booking["customer"]["name"] == users[booking["user_id"]]["name"]
     write_documents(docs, f"{scratch}/docs")
     assert spark.read.text(f"{scratch}/docs/kind=user").count() == t.users.count()

@@ -4,7 +4,7 @@ import datetime as dt
 
 from oracle import rows_of_spark
 
-from fleetlake.operators import reports
+from fleetlake.operators import joins, reports
 from fleetlake.plans import jobs, sql
 from fleetlake.sources.tables import Tables
 
@@ -45,3 +45,13 @@ def test_views_and_tokens(spark, data_dir):
     tok = spark.sql(f"SELECT * FROM payment_token_of('{one}')").collect()
     assert len(tok) == 1 and tok[0].code == one
     assert spark.sql("SELECT payment_status_of('no-such-code') AS s").first().s == "not_found"
+
+
+def test_reports_between_dates(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    t = _register(spark, root)
+    assert [tuple(r) for r in spark.sql("SELECT * FROM daily_stats_on(DATE'1999-01-01')").collect()] == [(0, 0, 0, 0, 0, 0)]
+    via_sql = spark.sql("SELECT * FROM gateway_report_between(DATE'2024-03-01', DATE'2024-03-31')")
+    report = joins.gateway_report(t.bookings, t.users, t.cars, t.gateway_logs, dt.date(2024, 3, 1), dt.date(2024, 3, 31))
+    assert via_sql.columns == report.columns and via_sql.count() > 0
+    assert sorted(rows_of_spark(via_sql)[1]) == sorted(rows_of_spark(report)[1])

@@ -5,7 +5,9 @@ from decimal import Decimal
 
 from frames import frame
 
-from fleetlake.plans.webhook import webhook_run
+from fleetlake.operators import payments
+from fleetlake.plans import runs
+from fleetlake.plans.webhook import open_payments_run, webhook_run
 from fleetlake.sources import notifications
 from fleetlake.sources.tables import Tables
 
@@ -34,9 +36,9 @@ def test_trigger_replay_restamps_payment_times(spark):
                                           "total": Decimal("100000"), "status": "pending",
                                           "payment_status": "pending", "payment_method": "gateway"}])
     cars = frame(spark, "cars", [{"id": 3, "status": "available"}])
-    payments = frame(spark, "payments", [{"id": 10, "booking_id": 9, "amount": Decimal("1"), "method": "gateway"}])
+    entries = frame(spark, "payments", [{"id": 10, "booking_id": 9, "amount": Decimal("1"), "method": "gateway"}])
     logs = frame(spark, "gateway_logs", [{"id": 500, "code": "X"}])
-    run = webhook_run(feed, bookings, payments, cars, logs, AS_OF)
+    run = webhook_run(feed, bookings, entries, cars, logs, AS_OF)
     b = run.bookings.collect()[0]
     assert (b.payment_status, b.status) == ("paid", "confirmed")
     assert b.paid_at == dt.datetime(2024, 5, 1, 10, 5) and b.settlement_time == dt.datetime(2024, 5, 1, 10, 5)
@@ -44,3 +46,34 @@ def test_trigger_replay_restamps_payment_times(spark):
     assert entries == {(11, "success", dt.datetime(2024, 5, 1, 10, 0, 1))}
     assert [r.status for r in run.cars.collect()] == ["rented"]
     assert run.gateway_logs.where("id = 501").count() == 1
+
+
+def test_status_checks_write_ledger_cars_and_log(spark, data_dir, scratch):
+    """Each run once and again: the second one finds its entries and log rows and adds none."""
+    root = f"{data_dir}/sf0.01"
+    t = Tables(spark, root)
+    events = notifications.parse_notifications(t.notifications)
+    answers = {"order_id": runs.run_status_sync, "transaction_id": runs.run_open_payments_check}
+    checks = {run: (lambda r, run=run, key=key: run(spark, r, f"{scratch}/{key}", payments.latest_per(events, key), AS_OF)) for key, run in answers.items()}
+    checks[runs.run_gateway_updates] = lambda r: runs.run_gateway_updates(spark, r, f"{scratch}/updates", AS_OF)
+    for run, save in checks.items():
+        first = save(root)
+        once, twice = Tables(spark, first), Tables(spark, save(first))
+        assert t.payments.count() < once.payments.count() == once.payments.select("id").distinct().count() == twice.payments.count()
+        assert once.cars.join(t.cars.withColumnRenamed("status", "old").select("id", "old"), "id").where("not status <=> old").count() > 0
+        logged = 0 if run is not runs.run_gateway_updates else events.count()
+        assert once.gateway_logs.count() == t.gateway_logs.count() + logged == twice.gateway_logs.count()
+
+
+def test_open_payment_is_settled_once(spark):
+    """A made-up unpaid booking whose transaction the gateway reports as paid, and one that failed."""
+    at = dt.datetime(2024, 5, 1)
+    bookings = frame(spark, "bookings", [dict(id=i, code=f"B{i}", car_id=i, total=Decimal(i), status="pending", gateway_transaction_id=f"t{i}") for i in (1, 2, 3)])
+    answers = spark.createDataFrame([(5, "t1", "settlement", at), (6, "t2", "deny", at), (7, "t3", "pending", at)],
+                                    "seq long, transaction_id string, transaction_status string, settlement_time timestamp_ntz")
+    answers = answers.selectExpr("*", *(f"CAST(NULL AS STRING) AS {c}" for c in ("payment_type", "bank", "va_number")))
+    cars = frame(spark, "cars", [dict(id=i, status="maintenance") for i in (1, 2, 3)])
+    run = open_payments_run(answers, bookings, frame(spark, "payments", []), cars, AS_OF)
+    assert {b.id: (b.payment_status, b.status) for b in run.bookings.collect()} == {1: ("paid", "confirmed"), 2: ("failed", "cancelled"), 3: (None, "pending")}
+    assert [(p.booking_id, p.transaction_id, p.amount, p.status) for p in run.payments.collect()] == [(1, "t1", 1, "success")]
+    assert {c.id: c.status for c in run.cars.collect()} == {1: "rented", 2: "available", 3: "maintenance"}
