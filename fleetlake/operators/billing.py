@@ -114,16 +114,21 @@ DEFAULT_PHONE = "081234567890"
 
 def checkout_payloads(bookings: DataFrame, users: DataFrame, cars: DataFrame) -> DataFrame:
     """Checkout request body of every unpaid booking that has no token yet."""
+    return checkout_requests(bookings, users, cars).drop("id")
+
+
+def checkout_requests(bookings: DataFrame, users: DataFrame, cars: DataFrame) -> DataFrame:
+    """The same with the booking's id."""
     open_ = bookings.where(
         F.coalesce(F.col("payment_status") != "paid", F.lit(True))
         & (F.col("gateway_token").isNull() | (F.col("gateway_token") == ""))
-    ).select("code", "total", "days", "user_id", "car_id")
+    ).select("id", "code", "total", "days", "user_id", "car_id")
     joined = open_.join(
         users.select(F.col("id").alias("user_id"), "name", "email", "phone"), "user_id"
     ).join(cars.select(F.col("id").alias("car_id"), "brand", "model", "daily_rate"), "car_id")
     words = F.filter(F.split(F.col("name"), r"\s+"), lambda w: w != "")
     return joined.select(
-        F.col("code").alias("order_id"),
+        "id", F.col("code").alias("order_id"),
         F.col("total").cast("long").alias("gross_amount"),
         F.coalesce(F.try_element_at(words, F.lit(1)), F.lit("Customer")).alias("first_name"),
         F.array_join(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), " ").alias("last_name"),
@@ -138,6 +143,14 @@ def checkout_payloads(bookings: DataFrame, users: DataFrame, cars: DataFrame) ->
     )
 
 
+def checkout_documents(requests: DataFrame) -> DataFrame:
+    """The requests as JSON documents with transaction, customer and item details, as the gateway takes them."""
+    item = F.struct(F.col("item_id").alias("id"), F.col("item_price").alias("price"), F.col("item_quantity").alias("quantity"), F.col("item_name").alias("name"))
+    return requests.select("order_id", F.to_json(F.struct(
+        F.struct("order_id", "gross_amount").alias("transaction_details"),
+        F.struct("first_name", "last_name", "email", "phone").alias("customer_details"), F.array(item).alias("item_details"))).alias("document"))
+
+
 CHECKOUT_PAYLOADS_SQL = """
 WITH j AS (
   SELECT b.code, b.total, b.days, u.email, u.phone, c.id AS car_id, c.brand, c.model, c.daily_rate,

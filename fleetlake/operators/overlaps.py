@@ -46,6 +46,19 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([*RANGE]).append_column("kept_id", pa.array(holders, pa.int64()))
 
 
+def first_come(wanted: DataFrame) -> DataFrame:
+    """Gives each car to bookings in the order of payment: id, car, period and ``kept_id``, the one that has the car then.
+
+    Of bookings for the same car and days, only the first can get the car. So each car
+    is gone through by its different periods, however many bookings it has.
+    """
+    wanted = wanted.select("id", *RANGE, F.struct(F.col("paid_at").isNull(), "paid_at", "id").alias("order"))
+    periods = wanted.groupBy(*RANGE).agg(F.min("order").alias("order")).select(*RANGE, "order", F.col("order.id").alias("id"))
+    kept = periods.repartition("car_id").sortWithinPartitions("car_id", "order").drop("order").mapInArrow(
+        _kept, "car_id bigint, start_date date, end_date date, kept_id bigint")
+    return wanted.join(stored(kept, "kept-periods"), RANGE).select("id", *RANGE, "kept_id")
+
+
 def double_bookings(bookings: DataFrame) -> DataFrame:
     """Bookings whose car is taken on one of their days by one that was paid earlier.
 
@@ -53,11 +66,5 @@ def double_bookings(bookings: DataFrame) -> DataFrame:
     it is free on all of their days; one that doesn't get it blocks nobody. ``kept_id``
     is the earliest paid booking that has the car on one of these days.
 
-    Of bookings for the same car and days, only the first paid can get the car. So
-    each car is gone through by its different periods, however many bookings it has.
     """
-    holding = holding_bookings(bookings).select("id", *RANGE, F.struct(F.col("paid_at").isNull(), "paid_at", "id").alias("order"))
-    periods = holding.groupBy(*RANGE).agg(F.min("order").alias("order")).select(*RANGE, "order", F.col("order.id").alias("id"))
-    kept = periods.repartition("car_id").sortWithinPartitions("car_id", "order").drop("order").mapInArrow(
-        _kept, "car_id bigint, start_date date, end_date date, kept_id bigint")
-    return holding.join(stored(kept, "kept-periods"), RANGE).where("id != kept_id").select("id", *RANGE, "kept_id")
+    return first_come(holding_bookings(bookings)).where("id != kept_id")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import (
-    account_changes, accounting, availability, billing, booking_changes, changes, demand, fleet_changes, joins, links, nightly, overlaps,
+    account_changes, accounting, availability, billing, booking_changes, changes, demand, fleet_changes, joins, late_payments, links, nightly, overlaps,
     payments, quality, reports, search,
 )
 from fleetlake.plans import sql, webhook
@@ -659,3 +659,9 @@ def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Bookings whose paid total disagrees with the payment ledger."""
     t = Tables(spark, root)
     return accounting.ledger_reconciliation(t.bookings, t.payments)
+
+
+def settle_late_payments(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    """Bookings the gateway was paid for too late, each confirmed or to be refunded."""
+    t = Tables(spark, root)
+    return late_payments.settle_late_payments(t.bookings, t.gateway_logs, t.cars, t.payments, as_of).decisions

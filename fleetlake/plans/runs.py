@@ -9,6 +9,7 @@ is complete on its own.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from fleetlake.operators import billing, changes, nightly, payments
 from fleetlake.operators.account_changes import apply_account_changes
 from fleetlake.operators.booking_changes import apply_booking_changes
 from fleetlake.operators.fleet_changes import apply_fleet_changes
+from fleetlake.operators.late_payments import settle_late_payments
 from fleetlake.plans.webhook import GatewayRun, gateway_updates_run, merge_rows, open_payments_run, status_sync_run, webhook_run
 from fleetlake.schemas import SHOP_TABLES, TABLES
 from fleetlake.sources import notifications, storage
@@ -157,6 +159,33 @@ def run_fleet_changes(spark: SparkSession, root: str, out_root: str, as_of: dt.d
     return storage.write_snapshot(_complete(t, done.tables | {"refused_car_changes": done.refused}), out_root)
 
 
+def run_checkout(spark: SparkSession, root: str, out_root: str, ask: Callable[[DataFrame], DataFrame], as_of: dt.datetime) -> str:
+    """Asks the gateway for a token for every unpaid booking without one, and saves the tokens on the bookings.
+
+    ``ask`` takes the requests (``billing.checkout_requests``) and returns order_id,
+    token and reason, the token null where the gateway refuses. Refused bookings stay
+    without a token, so the next run asks for them again.
+    """
+    t = Tables(spark, root)
+    requests = storage.stored(billing.checkout_requests(t.bookings, t.users, t.cars), "checkout-requests")
+    answers = storage.stored(ask(requests), "checkout-answers")
+    tokens = requests.select("id", "order_id").join(answers.where("token is not null"), "order_id").withColumnRenamed("token", "gateway_token")
+    return storage.write_snapshot(_complete(t, {
+        "bookings": merge_rows(t.bookings, tokens, "id", ["gateway_token"], as_of),
+        "checkout_documents": billing.checkout_documents(requests),
+        "refused_checkouts": answers.where("token is null").select("order_id", "reason"),
+    }), out_root)
+
+
+def run_late_payments(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -> str:
+    """Late payments settled: bookings whose car is still free are confirmed, the rest are listed as refunds."""
+    t = Tables(spark, root)
+    done = settle_late_payments(t.bookings, t.gateway_logs, t.cars, t.payments, as_of)
+    return storage.write_snapshot(_complete(t, {
+        "bookings": done.bookings, "cars": done.cars, "payments": done.payments, "refunds": done.decisions.where("decision = 'refund'"),
+    }), out_root)
+
+
 def run_ingest(spark: SparkSession, root: str, out_root: str) -> str:
     """The feed parsed: applied events appended to the gateway log, rejects written.
 

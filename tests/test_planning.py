@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from frames import frame
 
-from fleetlake.operators import accounting, demand, links, overlaps
+from fleetlake.operators import accounting, demand, late_payments, links, overlaps
 from fleetlake.sources.tables import Tables
 
 FOLDERS = ["sf0.01", "odd", None]
@@ -23,7 +23,7 @@ def made_up_shop(spark):
     for i in rng.sample(range(5000), 600):
         start = NEW_YEAR + DAY * rng.randint(0, 200)
         bookings.append(dict(
-            id=i, car_id=1 if rng.random() < 0.3 else rng.randint(1, 9), start_date=start, end_date=start + DAY * rng.choice([-1, 0, 1, 3, 8, 90]),
+            id=i, code=f"B{i}", car_id=1 if rng.random() < 0.3 else rng.randint(1, 9), start_date=start, end_date=start + DAY * rng.choice([-1, 0, 1, 3, 8, 90]),
             status=rng.choice(["confirmed"] * 5 + [None, "cancelled", "completed"]), payment_status=rng.choice(["paid"] * 5 + [None, "pending"]),
             total=Decimal(rng.randint(0, 99999)), booked_at=rng.choice([None] + [dt.datetime(2023, m, 3, 4) for m in range(1, 13)]),
             paid_at=rng.choice([None, dt.datetime(2024, 1, rng.randint(1, 30))])))
@@ -35,6 +35,8 @@ def made_up_shop(spark):
         "booking_requests": [dict(seq=i, car_id=rng.randint(1, 9), requested_at=at()) for i in range(300)],
         "payments": [dict(id=i, booking_id=rng.choice(bookings)["id"] if i % 9 else -i, amount=Decimal(5), status=rng.choice(["success", "capture", "failed", None]))
                      for i in range(400)],
+        "gateway_logs": [dict(id=i, code=f"b{rng.choice(bookings)['id']}", transaction_status=rng.choice(["settlement"] * 3 + ["capture", "pending", "deny", None]),
+                              created_at=dt.datetime(2024, 1, rng.randint(1, 30))) for i in range(500)],
         "users": [dict(id=i, email=rng.choice(["", None, f" A{i // 3}@x"]), national_id=str(i // 2 * 97), phone=rng.choice([None, "-", f"+62 {i // 5}"]),
                        status=rng.choice(["active", "banned"])) for i in range(80)],
         "signups": [dict(seq=i, email=f"a{i}@X ", national_id=rng.choice([None, "x", f"{i * 97}"]), phone=f"0{i % 30}") for i in range(60)],
@@ -158,3 +160,34 @@ def test_linked_accounts(shop):
     expected = {(names[r[0]], r[1]): (f"{names[g[0]]}:{g[1]}", sizes[g], g in banned) for r, g in group.items() if sizes[g] > 1}
     found = links.linked_accounts(shop["users"], shop["signups"]).collect()
     assert len(found) == len(expected) and {(r.source, r.record_id): tuple(r)[2:] for r in found} == expected
+
+
+def settled(bookings, logs, cars, as_of):
+    last, holds, decisions = {}, defaultdict(list), {}
+    for r in sorted((r for r in logs if r.created_at and r.transaction_status not in (None, "pending", "authorize")), key=lambda r: (r.created_at, r.id)):
+        last[r.code.lower()] = r
+    late = [(last[b.code.lower()].created_at, b.id, b) for b in bookings if b.payment_status != "paid" and b.status != "completed"
+            and b.code.lower() in last and last[b.code.lower()].transaction_status in ("settlement", "capture")]
+    for b in bookings:
+        if b.payment_status == "paid" and b.status not in (None, "cancelled", "completed") and b.start_date <= b.end_date:
+            holds[b.car_id].append(b)
+    for at, i, b in sorted(late, key=lambda x: x[:2]):
+        free = b.car_id in cars and as_of.date() < b.start_date <= b.end_date and not any(
+            h.start_date <= b.end_date and b.start_date <= h.end_date for h in holds[b.car_id])
+        decisions[i] = (b.code, at, "reinstate" if free else "refund", b.total)
+        if free:
+            holds[b.car_id].append(b)
+    return decisions
+
+
+@pytest.mark.parametrize("as_of", [dt.datetime(2025, 1, 1, 0, 5), dt.datetime(2024, 2, 1)])
+def test_settle_late_payments(shop, as_of):
+    bookings, logs = shop["bookings"], shop["gateway_logs"]
+    expected = settled(bookings.collect(), logs.collect(), {c.id for c in shop["cars"].collect()}, as_of)
+    done = late_payments.settle_late_payments(bookings, logs, shop["cars"], shop["payments"], as_of)
+    assert {r.id: tuple(r)[1:] for r in done.decisions.collect()} == expected and expected
+    back = {i for i, d in expected.items() if d[2] == "reinstate"}
+    assert {b.id for b in done.bookings.collect() if (b.payment_status, b.updated_at) == ("paid", as_of)} == back
+    again = late_payments.settle_late_payments(done.bookings, logs, done.cars, done.payments, as_of)
+    assert {r.id for r in again.decisions.collect()} == expected.keys() - back
+    assert again.payments.count() == done.payments.count()
