@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ END = 1
 VOCABULARY = "word_bpe_49k.json"
 #: Pieces that one task packs; each task leaves a few sequences partly filled.
 TASK_ROWS = 250_000
-#: Distinct words whose token ids a task keeps at hand.
+#: Distinct words whose token ids a Python process keeps at hand.
 KNOWN = 1_500_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -76,10 +77,16 @@ class WordTokens:
         return self.ids[take], ends[found.rows]
 
 
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """The word table of this Python process, which later tasks go on using."""
+    return WordTokens(path)
+
+
 def _cutter(path: str, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = WordTokens(path)
+        tokens = word_tokens(path)
         for batch in batches:
             for part in W.slices(batch.column("text")):
                 ids, rows = tokens.encode(part)
