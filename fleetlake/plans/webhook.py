@@ -76,7 +76,7 @@ def webhook_run(feed: DataFrame, bookings: DataFrame, payments: DataFrame, cars:
     c1 = merge_rows(cars, car_state, "id", ["status"], as_of, updates_key="car_id")
 
     applied = pay.match_bookings(events, bookings).where(handled).select(*events.columns)
-    new_logs = feed_io.append_gateway_log(gateway_logs, applied)
+    new_logs = cut_lineage(feed_io.append_gateway_log(gateway_logs, applied))
     logs = gateway_logs.unionByName(new_logs)
 
     replayed = pay.replay_gateway_log(new_logs, b1)
