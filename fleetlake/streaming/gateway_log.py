@@ -16,7 +16,7 @@ from fleetlake.functions.status import BAD_STATUSES, OK_STATUSES, WAIT_STATUSES
 from fleetlake.operators.payments import match_bookings
 from fleetlake.schemas import GATEWAY_LOGS
 from fleetlake.sources import notifications as feed_io
-from fleetlake.streaming.feed import read_or_empty, run
+from fleetlake.streaming.feed import commit_batch, committed, read_or_empty, run
 
 SEQ_BUCKET_BITS = 20
 
@@ -58,9 +58,9 @@ def stream_gateway_log(feed: DataFrame, bookings: DataFrame, gateway_logs: DataF
             fresh = _append_new(events, f"{out}/events", batch_id, buckets)
             _append_new(feed_io.rejected(classified), f"{out}/rejects", batch_id, buckets)
             applied = match_bookings(fresh, bookings).where(handled).select(*events.columns)
-            logged = read_or_empty(batch.sparkSession, f"{out}/gateway_logs", GATEWAY_LOGS)
-            new_logs = feed_io.append_gateway_log(gateway_logs.unionByName(logged), applied)
-            new_logs.write.mode("append").parquet(f"{out}/gateway_logs")
+            # Ids follow the stored log and the event's seq, and each seq is fresh in one batch only,
+            # so earlier batches needn't be read.
+            commit_batch(feed_io.append_gateway_log(gateway_logs, applied), f"{out}/gateway_logs", batch_id)
         finally:
             classified.unpersist()
 
@@ -72,5 +72,10 @@ def stored_events(spark, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/events").select(*feed_io.EVENT_COLUMNS)
 
 
+def stored_logs(spark, out: str) -> DataFrame:
+    """The log rows to add to the gateway log."""
+    return committed(spark, f"{out}/gateway_logs").select(*GATEWAY_LOGS.fieldNames())
+
+
 def stored_rejects(spark, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/rejects").select("seq", "received_at", "body", "reason")

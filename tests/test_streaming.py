@@ -74,7 +74,7 @@ def test_gateway_log_stream(spark, split_feed, scratch):
     assert _same(gateway_log.stored_events(spark, out), notifications.ingest_notifications(t.notifications))
     rejects = spark.read.parquet(f"{out}/rejects")
     assert rejects.count() == notifications.rejected_notifications(t.notifications).count()
-    logs = spark.read.parquet(f"{out}/gateway_logs")
+    logs = gateway_log.stored_logs(spark, out)
     assert logs.count() == logs.select("id").distinct().count()
 
 
