@@ -38,7 +38,11 @@ def refused_claims(claims: DataFrame, held: DataFrame) -> DataFrame:
     contested = _contested(claims, held)
     none = F.array().cast("array<string>")
     rows = claims.select("seq", "holder", "values").union(held.select(F.lit(-1).cast("long"), "holder", "values"))
-    rows = stored(rows.join(contested, "holder", "left_semi").withColumn("taken", none), "claims")
+    # The first guess: what others have at the start stays taken.
+    owners = held.select("holder", F.explode("values").alias("value")).groupBy("value").agg(F.min("holder").alias("a"), F.max("holder").alias("b"))
+    taken = claims.select("seq", "holder", F.explode("values").alias("value")).join(owners, "value").where("holder != a or holder != b")
+    taken = taken.groupBy("seq").agg(F.sort_array(F.collect_set("value")).alias("taken"))
+    rows = stored(rows.join(contested, "holder", "left_semi").join(taken, "seq", "left").withColumn("taken", F.coalesce("taken", none)), "claims")
     while True:
         through = F.when(F.size("taken") == 0, F.col("values"))
         moments = running(rows, ["holder"], ["seq"], lasts={"had": through}).withColumn("had", F.coalesce("had", none))
