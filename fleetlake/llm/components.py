@@ -11,18 +11,27 @@ from fleetlake.operators.links import components
 from fleetlake.sources import storage
 
 
+def _crowded(buckets: DataFrame) -> DataFrame:
+    """Rows (node, bucket) of buckets with at least two different nodes. Only these two columns are shuffled, once."""
+    rows = buckets.select("bucket", "node").where("bucket is not null").repartition("bucket")
+    several = rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    return rows.join(several, "bucket", "left_semi")
+
+
 def bucket_groups(
-    bucketed: DataFrame,
+    buckets: DataFrame,
+    described: Callable[[DataFrame], DataFrame],
     alike: Callable[[str, str], Column],
     texts_of: Callable[[DataFrame], DataFrame],
     similar: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Groups nodes linked by similar texts, where nodes that share a bucket are candidates.
 
-    ``bucketed`` has node, bucket and whatever ``alike`` reads: it says for the
-    rows aliased by two names whether their texts may be similar at all.
-    ``texts_of`` gives node and text for a table of nodes, and ``similar`` keeps
-    the pairs (node, root, a_text, b_text) that really are, as (node, root).
+    ``buckets`` has node and bucket. ``described`` adds to such rows whatever
+    ``alike`` reads: it says for the rows aliased by two names whether their texts
+    may be similar at all. ``texts_of`` gives node and text for a table of nodes,
+    and ``similar`` keeps the pairs (node, root, a_text, b_text) that really are,
+    as (node, root).
 
     Rows without any such partner in their bucket go first, so that texts are read
     and moved only for nodes that may have a link. Then every node is compared with
@@ -33,6 +42,7 @@ def bucket_groups(
     expanded into pairs.
     Returns (node, root) as ``components`` does.
     """
+    bucketed = storage.stored(described(_crowded(buckets)), "buckets")
     about = [c for c in bucketed.columns if c not in ("node", "bucket")]
     paired = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") != F.col("b.node")) & alike("a", "b")
     partnered = storage.stored(bucketed.alias("a").join(bucketed.alias("b"), paired, "left_semi"), "buckets")

@@ -169,9 +169,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     leaders = members.join(nodes.select(F.col("node").alias("doc_id"), *key), ["doc_id", *key], "left_semi").dropDuplicates(["doc_id", *key])
     leaders = storage.stored(leaders.withColumnRenamed("doc_id", "node"), "sketches")
     marks = [F.get("marks", F.lit(k)).alias(f"m{k}") for k in range(REGISTERS * MARK // 64)]
-    bucketed = leaders.select("node", "n_shingles", *marks, F.explode("bands").alias("bucket"))
+    described = lambda rows: rows.join(leaders.select("node", "n_shingles", *marks), "node")
     texts_of = lambda nodes: docs.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")
-    found = bucket_groups(bucketed, lambda a, b: _alike(a, b, percent), texts_of,
+    found = bucket_groups(leaders.select("node", F.explode("bands").alias("bucket")), described, lambda a, b: _alike(a, b, percent), texts_of,
                           lambda pairs: pairs.mapInArrow(_similar(percent), "node bigint, root bigint"))
     groups = nodes.join(found, "node", "left").select(*key, F.coalesce("root", "node").alias("component_id"))
     groups = storage.stored(groups, "groups")
