@@ -24,6 +24,7 @@ def bucket_groups(
     alike: Callable[[str, str], Column],
     texts_of: Callable[[DataFrame], DataFrame],
     similar: Callable[[DataFrame], DataFrame],
+    apart: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Groups nodes linked by similar texts, where nodes that share a bucket are candidates.
 
@@ -40,6 +41,11 @@ def bucket_groups(
     remain apart with all nodes of the bucket in other groups. So no candidate pair
     is left undecided but those already grouped, and a large group of copies isn't
     expanded into pairs.
+
+    Many nodes may be near a large group and yet have no link to it. Comparing each of
+    them with the whole group can be avoided by ``apart``: from a table of node,
+    part (its group), open (whether it needs comparing) and text, it gives all pairs
+    (node, root) of different groups that can still be similar, with one of them open.
     Returns (node, root) as ``components`` does.
     """
     bucketed = storage.stored(described(_crowded(buckets)), "buckets")
@@ -71,6 +77,9 @@ def bucket_groups(
 
     others = placed(found).drop("first")
     others = storage.stored(others.join(others.where("part != home").select("bucket").distinct(), "bucket", "left_semi"), "buckets")
+    if apart:
+        nodes = others.groupBy("node", "part").agg(F.max(F.col("part") != F.col("home")).alias("open"))
+        return grown(found, confirmed(apart(nodes.join(texts.hint("merge"), "node"))))
     rest = others.where("part != home").alias("a").join(
         others.where("node != root").alias("b"),
         (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.part") != F.col("b.part")) & alike("a", "b"))

@@ -10,7 +10,8 @@ Four registers make a band, and documents that agree in a band are candidates.
 Equal sets are one node from the start, so exact copies cost nothing more. Four
 bits of each register estimate the similarity first; pairs five standard errors
 below the limit are passed over. All others are decided on the full
-sets, unless other links already join them.
+sets, unless other links already join them. Documents near a large group but outside it
+are compared only with members that share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm import carry
@@ -151,6 +152,35 @@ def _alike(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ <= most)
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in W.slices(batch.column("text")):
+            values, rows = shingles(part)
+            counts = np.diff(rows)
+            take = pa.array(np.repeat(np.arange(part.first, part.last), counts))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(take) for c in ("node", "part", "open")), pa.array(np.repeat(counts, counts)), pa.array(values.view(np.int64))],
+                ["node", "part", "open", "size", "shingle"])
+
+
+def _sharing_rare(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes from different groups, one of them open, that can be similar by the places of a shared shingle.
+
+    Every set is ordered from its rarest shingle to its most frequent one. Up to the
+    first shared shingle nothing is shared, so what follows in either set limits how many can be.
+    Edited copies of one text begin with their own edits, and those with too many of them meet no one.
+    """
+    rows = storage.stored(nodes.mapInArrow(_members, "node bigint, part bigint, open boolean, size bigint, shingle bigint"), "shingles")
+    ordered = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("places")), "shingle")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("places", "shingle")) - 1
+    first = ordered.withColumn("left", F.col("size") - place).where((F.col("places") > 1) & (100 * F.col("left") >= percent * F.col("size")))
+    first = storage.stored(first.select("node", "part", "open", "size", "left", "shingle"), "shingles")
+    enough = (100 + percent) * F.least("a.left", "b.left") >= percent * (F.col("a.size") + F.col("b.size"))
+    pairs = first.where("open").alias("a").join(
+        first.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") != F.col("b.part")) & enough)
+    return pairs.select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("root")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Per document its set size, its component and whether it is the component's first document.
 
@@ -172,7 +202,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     described = lambda rows: rows.join(leaders.select("node", "n_shingles", *marks), "node")
     texts_of = lambda nodes: docs.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")
     found = bucket_groups(leaders.select("node", F.explode("bands").alias("bucket")), described, lambda a, b: _alike(a, b, percent), texts_of,
-                          lambda pairs: pairs.mapInArrow(_similar(percent), "node bigint, root bigint"))
+                          lambda pairs: pairs.mapInArrow(_similar(percent), "node bigint, root bigint"),
+                          lambda nodes: _sharing_rare(nodes, percent))
     groups = nodes.join(found, "node", "left").select(*key, F.coalesce("root", "node").alias("component_id"))
     groups = storage.stored(groups, "groups")
     rows = sketch.select("doc_id", *key).join(groups, key, "left")
