@@ -15,10 +15,14 @@ from fleetlake.sources.storage import path_exists
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType = NOTIFICATIONS,
                 file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of Parquet files under ``folder`` (optionally only names matching ``file_glob``)."""
+    """A stream of the Parquet files in ``folder``.
+
+    With ``file_glob``, only of the files with such names and of those in folders with such names, as
+    a table may be either.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        folder = f"{folder.rstrip('/')}/{{{file_glob}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

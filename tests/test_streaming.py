@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from oracle import rows_of_spark
 
 from fleetlake.operators import payments
-from fleetlake.plans import runs
+from fleetlake.plans import jobs, runs
 from fleetlake.schemas import NOTIFICATIONS
 from fleetlake.sources import notifications
 from fleetlake.sources.tables import Tables
@@ -190,3 +190,23 @@ def test_late_notification_adds_no_second_entry(spark, scratch):
     assert deliver((7, "RENT-1", "t"), (10, "RENT-2", None)) == [(1, "t", "b5", 70), (2, "", "b10", 90), old]
     stored = feed.committed(spark, f"{scratch}/state/out/entries")
     assert stored.count() == stored.select("booking_id", "transaction_id").distinct().count() == 2
+
+
+@pytest.fixture(scope="module")
+def table_folders(spark):
+    """A made-up shop whose tables are folders of several files: booking 1 is paid in time, booking 2 never."""
+    import tempfile
+
+    root, start = tempfile.mkdtemp(prefix="run-shop-", dir="/tmp"), dt.datetime(2024, 5, 1)
+    note = lambda seq, days, **body: dict(seq=seq, received_at=start + dt.timedelta(days=days), body=json.dumps(body))
+    rows = {
+        "bookings": [dict(id=i, code=f"RENT-{i}", total=Decimal(70), payment_status="pending", created_at=start) for i in (1, 2)],
+        "notifications": [note(1, 0, order_id="RENT-1", transaction_status="settlement", transaction_id="t"), note(2, 9, order_id="RENT-9", transaction_status="pending")],
+        "payments": [], "gateway_logs": []}
+    for name, table in rows.items():
+        frame(spark, name, table).repartition(2).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_gateway_log_stream_reads_table_folders(spark, table_folders):
+    assert sorted(r.seq for r in jobs.stream_gateway_log(spark, table_folders).collect()) == [1, 2]
