@@ -210,3 +210,7 @@ def table_folders(spark):
 
 def test_gateway_log_stream_reads_table_folders(spark, table_folders):
     assert sorted(r.seq for r in jobs.stream_gateway_log(spark, table_folders).collect()) == [1, 2]
+
+
+def test_payment_expiry_stream_reads_table_folders(spark, table_folders):
+    assert [r.code for r in jobs.stream_payment_expiry(spark, table_folders).collect()] == ["RENT-2"]
