@@ -214,3 +214,7 @@ def test_gateway_log_stream_reads_table_folders(spark, table_folders):
 
 def test_payment_expiry_stream_reads_table_folders(spark, table_folders):
     assert [r.code for r in jobs.stream_payment_expiry(spark, table_folders).collect()] == ["RENT-2"]
+
+
+def test_payment_ledger_stream_reads_table_folders(spark, table_folders):
+    assert [(r.booking_id, r.transaction_id, r.amount) for r in jobs.stream_payment_ledger(spark, table_folders).collect()] == [(1, "t", 70)]
