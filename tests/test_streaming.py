@@ -218,3 +218,7 @@ def test_payment_expiry_stream_reads_table_folders(spark, table_folders):
 
 def test_payment_ledger_stream_reads_table_folders(spark, table_folders):
     assert [(r.booking_id, r.transaction_id, r.amount) for r in jobs.stream_payment_ledger(spark, table_folders).collect()] == [(1, "t", 70)]
+
+
+def test_payment_state_stream_reads_table_folders(spark, table_folders):
+    assert [(r.code, r.payment_status) for r in jobs.stream_payment_state(spark, table_folders).collect()] == [("RENT-1", "paid")]
