@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from fleetlake.llm import packing
 from fleetlake.llm.packing import OpenSequences, packed
 
 
@@ -39,3 +40,12 @@ def test_pieces_have_the_tokenizer_s_ids_and_fill_sequences(spark):
 def test_the_fullest_sequence_closes_first():
     space = OpenSequences(10, 2)
     assert [space.place(n) for n in (7, 6, 5, 4, 3)] == [(0, 0), (1, 0), (2, 0), (1, 6), (2, 5)]
+
+
+def test_token_ids_stay_out_of_the_search_for_sequences(spark, monkeypatch):
+    seen, best_fit = [], packing.best_fit
+    monkeypatch.setattr(packing, "best_fit", lambda pieces, rows: seen.append((pieces.columns, rows)) or best_fit(pieces, rows))
+    docs = spark.createDataFrame([(1, "word " * 5000), (1, "word"), (None, None)], "doc_id long, text string")
+    rows = packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).collect()
+    assert [("ids" in columns, count) for columns, count in seen] == [(False, len(rows))]
+    assert all(len(r.ids) == 4 * r.length and r.ids_crc32 == zlib.crc32(r.ids) for r in rows)
