@@ -2,12 +2,15 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from fleetlake.llm import packing
+from fleetlake.llm import words as W
 from fleetlake.llm.packing import OpenSequences, packed
 
 
@@ -37,6 +40,23 @@ def test_pieces_have_the_tokenizer_s_ids_and_fill_sequences(spark):
     assert packed(docs.limit(0), path).count() == 0
 
 
+def test_known_words_take_little_memory():
+    """Numbers stand for the words of a large vocabulary."""
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    text = lambda first, last: next(W.slices(pa.array([" ".join(map(str, range(first, last)))])))
+    tokens.encode(text(0, 100_000))
+    tokens.clear()
+    tracemalloc.start()
+    try:
+        for first in range(100_000, 200_000, 20_000):
+            tokens.encode(text(first, first + 20_000))
+        kept = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert len(tokens.lengths) == 100_000
+    assert kept < 80 * 100_000
+
+
 def test_the_fullest_sequence_closes_first():
     space = OpenSequences(10, 2)
     assert [space.place(n) for n in (7, 6, 5, 4, 3)] == [(0, 0), (1, 0), (2, 0), (1, 6), (2, 5)]
